@@ -8,6 +8,8 @@ with a single training value predicts it without fitting.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,17 @@ from pyspark.sql import functions as F
 # MLlib's deepest allowed tree; the forests are meant to grow without a limit.
 MAX_DEPTH = 30
 
+# Feature cells (rows x width) per training partition. Iterative fitting runs
+# one job per pass, so partitions far smaller than this only add task overhead.
+CELLS_PER_PARTITION = 8_000_000
+
+
+def training_partitions(spark, rows: int, width: int) -> int:
+    """Partitions for `rows` training rows of `width` features: enough to keep
+    each near CELLS_PER_PARTITION cells, never more than the cluster's cores."""
+    wanted = math.ceil(max(rows, 1) * max(width, 1) / CELLS_PER_PARTITION)
+    return max(1, min(spark.sparkContext.defaultParallelism, wanted))
+
 
 def label_classes(truth: DataFrame) -> dict[str, list[int]]:
     """Training values of each label, sorted (labels x classes, a small table)."""
@@ -32,10 +45,12 @@ def _indexed(truth: DataFrame, label: str, classes: list[int]) -> DataFrame:
     )
 
 
-def predict_per_label(train: DataFrame, truth: DataFrame, test: DataFrame, fit_one) -> DataFrame:
+def predict_per_label(train: DataFrame, truth: DataFrame, test: DataFrame, fit_one,
+                      partitions: int | None = None) -> DataFrame:
     """Fit one model per label with `fit_one(rows, n_classes)` and predict `test`.
 
     train, test: (response, features); truth: (response, label, value).
+    `partitions` sizes each label's training rows (see training_partitions).
     Returns (response, label, predicted).
     """
     parts = []
@@ -47,6 +62,8 @@ def predict_per_label(train: DataFrame, truth: DataFrame, test: DataFrame, fit_o
             )
             continue
         rows = train.join(_indexed(truth, label, classes), "response")
+        if partitions:
+            rows = rows.repartition(partitions)
         model = fit_one(rows, len(classes))
         scored = model.transform(test)
         parts.append(
@@ -81,5 +98,5 @@ def forest_fitter(trees: int = 100, seed: int = 13, max_depth: int = MAX_DEPTH):
 
 
 def random_forest(train: DataFrame, truth: DataFrame, test: DataFrame, trees: int = 100,
-                  seed: int = 13, max_depth: int = MAX_DEPTH) -> DataFrame:
-    return predict_per_label(train, truth, test, forest_fitter(trees, seed, max_depth))
+                  seed: int = 13, max_depth: int = MAX_DEPTH, partitions: int | None = None) -> DataFrame:
+    return predict_per_label(train, truth, test, forest_fitter(trees, seed, max_depth), partitions)

@@ -12,7 +12,6 @@ two values, with regParam = 1 / (C * n) to match the C-penalised objective.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -34,22 +33,19 @@ def kernel_gamma(weights: DataFrame, n: int, vocabulary_size: int) -> float:
     return 1.0 / (vocabulary_size * var) if var > 0 else 1.0
 
 
-def _draw(seed: int, vocabulary_size: int, dim: int, gamma: float):
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(vocabulary_size, dim))
-    b = rng.uniform(0.0, 2.0 * np.pi, size=dim)
-    return w, b
-
-
 def fourier_features(
     sparse_rows: DataFrame, vocabulary_size: int, gamma: float, dim: int = FEATURE_DIM, seed: int = 13
 ) -> DataFrame:
     """(response, indices, values) -> (response, features) with D random features."""
 
     def fmap(batches):
+        # Self-contained so that workers need only NumPy and pandas.
+        import numpy as np
         import pandas as pd
 
-        w, b = _draw(seed, vocabulary_size, dim, gamma)
+        rng = np.random.default_rng(seed)
+        w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(vocabulary_size, dim))
+        b = rng.uniform(0.0, 2.0 * np.pi, size=dim)
         scale = np.sqrt(2.0 / dim)
         for pdf in batches:
             proj = np.tile(b, (len(pdf), 1))
@@ -83,13 +79,15 @@ def svm_fitter(n_train: int, c: float = 1.0):
             labelCol="target",
             regParam=1.0 / (c * max(n_train, 1)),
             standardization=False,
-            maxIter=200,
         )
+        if n_classes == 2:
+            return base.fit(rows)
         return OneVsRest(classifier=base, featuresCol="features", labelCol="target").fit(rows)
 
     return fit_one
 
 
-def svm(train: DataFrame, truth: DataFrame, test: DataFrame, n_train: int, c: float = 1.0) -> DataFrame:
+def svm(train: DataFrame, truth: DataFrame, test: DataFrame, n_train: int, c: float = 1.0,
+        partitions: int | None = None) -> DataFrame:
     """train, test: (response, features) from `fourier_features`."""
-    return predict_per_label(train, truth, test, svm_fitter(n_train, c))
+    return predict_per_label(train, truth, test, svm_fitter(n_train, c), partitions)

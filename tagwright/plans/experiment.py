@@ -97,7 +97,8 @@ class Experiment:
         train = self._vectorizer.transform(self.train, self.text_col).select("response", "features")
         text = "text" if "text" in self.test.columns else "response"
         test = self._vectorizer.transform(self.test, text).select("response", "features")
-        return forest.random_forest(train, self.truth, test, trees=trees, seed=seed)
+        parts = forest.training_partitions(self.train.sparkSession, self.n, self.vocabulary_size)
+        return forest.random_forest(train, self.truth, test, trees=trees, seed=seed, partitions=parts)
 
     def _fourier(self, which: DataFrame, weights: DataFrame, gamma: float) -> DataFrame:
         rows = svm.sparse_rows(which, weights, self.vocabulary)
@@ -108,7 +109,8 @@ class Experiment:
         train = self._fourier(self.train, self.train_weights, gamma).checkpoint()
         test = self._fourier(self.test, self.test_weights, gamma).checkpoint()
         truth = self.truth if labels is None else self.truth.where(F.col("label").isin(labels))
-        return svm.svm(train, truth, test, self.n)
+        parts = forest.training_partitions(self.train.sparkSession, self.n, svm.FEATURE_DIM)
+        return svm.svm(train, truth, test, self.n, partitions=parts)
 
     def predict(self, model: str) -> DataFrame:
         if model == "naive_bayes":

@@ -12,4 +12,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> SQL. Files starting with '_' hold shared CTEs, spliced in
+    where a query says {sheet}."""
+    shared = (SQL_DIR / "_sheet.sql").read_text()
+    return {
+        p.stem: p.read_text().replace("{sheet}", shared)
+        for p in sorted(SQL_DIR.glob("*.sql"))
+        if not p.name.startswith("_")
+    }

@@ -219,18 +219,19 @@ def blank(long: DataFrame) -> DataFrame:
     return long.withColumn("value", F.lit(None).cast("bigint"))
 
 
-def sort_consolidated(long: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Number consolidated rows 1..n by response, then label, in code-point order.
+def number_in_order(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Add `position`, 1..n in ascending order of `order` (code-point order for
+    strings), consecutive and distinct.
 
     Rows are range-partitioned on the sort key (so the sort spreads over the
     cluster), written once as a checkpoint so both passes see the same ranges,
     counted per range, and numbered within each range after the sizes of the
     ranges before it. Only one count per range reaches the driver.
     """
-    spark = long.sparkSession
+    spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        long.repartitionByRange(n, "response", "label")
+        df.repartitionByRange(n, *order)
         .withColumn("_range", F.spark_partition_id())
         .checkpoint()
     )
@@ -239,15 +240,22 @@ def sort_consolidated(long: DataFrame, partitions: int | None = None) -> DataFra
     for rng, count in sizes:
         offsets[rng] = total
         total += count
-    offset = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))]) if offsets \
-        else F.create_map().cast("map<int,bigint>")
-    within = F.row_number().over(Window.partitionBy("_range").orderBy("response", "label"))
+    if offsets:
+        offset = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
+    else:
+        offset = F.create_map().cast("map<int,bigint>")
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.select(
-        *[c for c in long.columns],
+        *df.columns,
         (F.try_element_at(offset, F.col("_range")) + within).cast("bigint").alias("position"),
     )
 
 
+def sort_consolidated(long: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Number consolidated rows 1..n by response, then label, as exported."""
+    return number_in_order(long, ["response", "label"], partitions)
+
+
 def attach_labels(text: DataFrame, marks: DataFrame, keys: list[str]) -> DataFrame:
     """Align response text with label cells on row identity (full outer join):
     one row per matching pair; unmatched rows keep nulls on the other side."""

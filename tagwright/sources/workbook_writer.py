@@ -1,0 +1,87 @@
+"""Write tables back out as one-sheet workbooks, in the cell form the scanner reads.
+
+A table (response first, then one column per label) becomes rows of
+(part, sheet_no, row_no, col_no, cell_type, value): row 1 of every part holds
+the column names, each later row one table row. A sheet holds at most
+1,048,576 rows, so the table rolls over into further parts after
+`rows_per_sheet` data rows. Empty cells are not stored; numbers are 'n'
+cells and text 'inlineStr' cells. A text longer than a workbook cell can hold
+(32,767 characters) is kept whole and listed by `over_cell_limit` rather than
+cut, so no answer is lost.
+
+Rows are numbered with a distributed range sort (`number_in_order`); each
+part's rows are independent, so parts are written in parallel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from tagwright.operators.responses import number_in_order
+
+MAX_SHEET_ROWS = 1_048_576
+MAX_CELL_CHARS = 32_767
+
+CELL_SCHEMA = "part bigint, sheet_no int, row_no int, col_no int, cell_type string, value string"
+
+
+def workbook_cells(
+    table: DataFrame, order: list[str], rows_per_sheet: int = MAX_SHEET_ROWS - 1
+) -> DataFrame:
+    """Cells of one-sheet workbooks holding `table` in the order of `order`."""
+    numbered = number_in_order(table, order)
+    columns = table.columns
+    kinds = {f.name: ("n" if isinstance(f.dataType, NumericType) else "inlineStr") for f in table.schema.fields}
+    placed = numbered.select(
+        *[F.col(c) for c in columns],
+        ((F.col("position") - 1) / rows_per_sheet).cast("bigint").alias("part"),
+        (((F.col("position") - 1) % rows_per_sheet) + 2).cast("int").alias("row_no"),
+    )
+    cells = placed.select(
+        "part",
+        "row_no",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i + 1).alias("col_no"),
+                        F.lit(kinds[c]).alias("cell_type"),
+                        F.col(c).cast("string").alias("value"),
+                    )
+                    for i, c in enumerate(columns)
+                ]
+            )
+        ).alias("c"),
+    ).where(F.col("c.value").isNotNull())
+    data = cells.select(
+        "part", F.lit(1).alias("sheet_no"), "row_no",
+        F.col("c.col_no").alias("col_no"), F.col("c.cell_type").alias("cell_type"), F.col("c.value").alias("value"),
+    )
+    parts = placed.select("part").distinct()
+    header = parts.select(
+        "part",
+        F.explode(F.array(*[F.struct(F.lit(i + 1).alias("col_no"), F.lit(c).alias("value"))
+                             for i, c in enumerate(columns)])).alias("h"),
+    ).select(
+        "part", F.lit(1).alias("sheet_no"), F.lit(1).alias("row_no"),
+        F.col("h.col_no").alias("col_no"), F.lit("s").alias("cell_type"), F.col("h.value").alias("value"),
+    )
+    return header.unionByName(data)
+
+
+def over_cell_limit(cells: DataFrame) -> DataFrame:
+    """Cells whose text is longer than a workbook cell can hold."""
+    return cells.where(F.length("value") > MAX_CELL_CHARS)
+
+
+def write_workbooks(cells: DataFrame, path: str) -> None:
+    """Store workbook cells partitioned by part, replacing earlier output."""
+    cells.write.mode("overwrite").partitionBy("part").parquet(path)
+
+
+def read_workbooks(spark, path: str) -> DataFrame:
+    return spark.read.schema(
+        "sheet_no int, row_no int, col_no int, cell_type string, value string, part bigint"
+    ).parquet(path).select("part", "sheet_no", "row_no", "col_no", "cell_type", "value")

@@ -1,0 +1,41 @@
+"""Workbook export read back by the workbook scanner."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tagwright.sources import workbook_writer as W
+from tagwright.sources import workbooks as wb
+
+
+def test_round_trip_with_rollover(spark, scratch):
+    long_text = "word " * 7000  # longer than one workbook cell may hold
+    rows = [
+        ("alpha", 1, None),
+        ("Beta", 0, 2),
+        ("gamma 日本", None, None),
+        (long_text, 1, 1),
+        ("42", 0, 0),
+    ]
+    table = spark.createDataFrame(rows, "response string, Pay bigint, Staff bigint")
+    cells = W.workbook_cells(table, ["response"], rows_per_sheet=2)
+    W.write_workbooks(cells, scratch)
+    back = W.read_workbooks(spark, scratch)
+    assert back.select("part").distinct().count() == 3
+    assert W.over_cell_limit(back).count() == 1
+
+    files = back.select("part").distinct().select(
+        F.col("part").alias("file_id"),
+        F.lit("out").alias("folder"),
+        F.concat(F.lit("export_"), F.col("part").cast("string"), F.lit("_Final.xlsx")).alias("file_name"),
+        F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz").alias("uploaded_at"),
+        F.lit(1).cast("bigint").alias("size_bytes"),
+        F.array(F.lit("Sheet1")).alias("sheet_names"),
+    )
+    sheet_cells = back.select(F.col("part").alias("file_id"), "sheet_no", "row_no", "col_no", "cell_type", "value")
+    scanned = wb.sheet_rows(wb.select_files(files), sheet_cells).collect()
+    got = sorted(
+        (r.response, tuple(None if c.cell is None else int(c.cell) for c in r.cells)) for r in scanned
+    )
+    assert got == sorted((r[0], (r[1], r[2])) for r in rows)
+    assert all([c.label for c in r.cells] == ["Pay", "Staff"] for r in scanned)

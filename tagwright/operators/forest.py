@@ -9,6 +9,7 @@ with a single training value predicts it without fitting.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
@@ -51,30 +52,36 @@ def predict_per_label(train: DataFrame, truth: DataFrame, test: DataFrame, fit_o
 
     train, test: (response, features); truth: (response, label, value).
     `partitions` sizes each label's training rows (see training_partitions).
-    Returns (response, label, predicted).
+    Labels are fitted concurrently from a small thread pool, as many at a time
+    as there are cores for their partitions, so small fits fill the cluster
+    while large ones still run one after another. Returns
+    (response, label, predicted).
     """
-    parts = []
-    for label, classes in label_classes(truth).items():
+    spark = train.sparkSession
+    classes_by_label = label_classes(truth)
+    width = max(1, spark.sparkContext.defaultParallelism // max(partitions or 1, 1))
+
+    def one(item):
+        label, classes = item
         lit = F.array(*[F.lit(c) for c in classes]).cast("array<bigint>")
         if len(classes) == 1:
-            parts.append(
-                test.select("response", F.lit(label).alias("label"), F.lit(classes[0]).cast("bigint").alias("predicted"))
+            return test.select(
+                "response", F.lit(label).alias("label"), F.lit(classes[0]).cast("bigint").alias("predicted")
             )
-            continue
         rows = train.join(_indexed(truth, label, classes), "response")
         if partitions:
             rows = rows.repartition(partitions)
         model = fit_one(rows, len(classes))
-        scored = model.transform(test)
-        parts.append(
-            scored.select(
-                "response",
-                F.lit(label).alias("label"),
-                F.element_at(lit, F.col("prediction").cast("int") + 1).alias("predicted"),
-            )
+        return model.transform(test).select(
+            "response",
+            F.lit(label).alias("label"),
+            F.element_at(lit, F.col("prediction").cast("int") + 1).alias("predicted"),
         )
+
+    with ThreadPoolExecutor(max_workers=min(width, max(len(classes_by_label), 1))) as pool:
+        parts = list(pool.map(one, classes_by_label.items()))
     if not parts:
-        return test.sparkSession.createDataFrame([], "response string, label string, predicted bigint")
+        return spark.createDataFrame([], "response string, label string, predicted bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -82,7 +82,9 @@ def svm_fitter(n_train: int, c: float = 1.0):
         )
         if n_classes == 2:
             return base.fit(rows)
-        return OneVsRest(classifier=base, featuresCol="features", labelCol="target").fit(rows)
+        return OneVsRest(
+            classifier=base, featuresCol="features", labelCol="target", parallelism=n_classes
+        ).fit(rows)
 
     return fit_one
 

@@ -30,10 +30,13 @@ TIE = 1e-9
 class NaiveBayesModel:
     classes: DataFrame  # label, class, log_prior, log_denominator
     terms: DataFrame  # label, class, term, log_numerator
+    vocabulary: list | None = None  # the terms, when small enough to score densely
 
 
-def fit(weights: DataFrame, truth: DataFrame, vocabulary_size: int) -> NaiveBayesModel:
-    """Fit from (response, term, weight) and (response, label, value)."""
+def fit(weights: DataFrame, truth: DataFrame, vocabulary_size: int,
+        vocabulary: list | None = None) -> NaiveBayesModel:
+    """Fit from (response, term, weight) and (response, label, value).
+    `vocabulary`, the list of terms, enables dense scoring (see predict)."""
     truth = truth.where(F.col("value").isNotNull())
     counts = truth.groupBy("label", F.col("value").alias("class")).agg(
         F.count(F.lit(1)).alias("n_c")
@@ -54,7 +57,7 @@ def fit(weights: DataFrame, truth: DataFrame, vocabulary_size: int) -> NaiveBaye
         ),
     )
     terms = sums.select("label", "class", "term", F.log1p("n_ct").alias("log_numerator"))
-    return NaiveBayesModel(classes, terms)
+    return NaiveBayesModel(classes, terms, vocabulary)
 
 
 def _class_literal(model: NaiveBayesModel):
@@ -74,12 +77,86 @@ def _class_literal(model: NaiveBayesModel):
     )
 
 
+def _pick(scored: DataFrame) -> DataFrame:
+    """Best (class, score) per (response, label), ties within TIE to the smaller class."""
+    per = scored.groupBy("response", "label").agg(
+        F.collect_list(F.struct("class", "score")).alias("cs")
+    )
+    best = F.array_max(F.transform("cs", lambda x: x["score"]))
+    chosen = F.array_min(
+        F.transform(F.filter("cs", lambda x: x["score"] >= best - TIE), lambda x: x["class"])
+    )
+    picked = per.select("response", "label", "cs", chosen.alias("predicted"))
+    return picked.select(
+        "response",
+        "label",
+        F.col("predicted").cast("bigint").alias("predicted"),
+        F.element_at(F.filter("cs", lambda x: x["class"] == F.col("predicted")), 1)["score"].alias("score"),
+    )
+
+
+def dense_terms(model: NaiveBayesModel) -> DataFrame:
+    """(label, class, term, log_prob) for every class and vocabulary term:
+    ln((N(c, t) + 1) / (N(c) + V)), the unseen terms included."""
+    terms = F.array(*[F.lit(t) for t in model.vocabulary]).cast("array<string>")
+    grid = model.classes.select("label", "class", "log_denominator", F.explode(terms).alias("term"))
+    return grid.join(model.terms, ["label", "class", "term"], "left").select(
+        "label",
+        "class",
+        "term",
+        (F.coalesce("log_numerator", F.lit(0.0)) - F.col("log_denominator")).alias("log_prob"),
+    )
+
+
 def predict(model: NaiveBayesModel, responses: DataFrame, weights: DataFrame) -> DataFrame:
     """(response, label, predicted, score) for every response and model label.
 
     `responses` lists the responses to score (one row each); `weights` is their
     (response, term, weight) table from the training vocabulary.
+
+    When labels x classes x vocabulary fits the broadcast limit, every term
+    carries its log-probability for every class, so a response's class scores
+    are one broadcast join and two aggregations keyed by the response: they
+    reuse the partitioning the weights already have, with no further shuffle.
+    Responses without a vocabulary term get each label's best prior. Larger
+    models fall back to `predict_sparse`.
     """
+    rows = model.classes.limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} (label, class) pairs")
+    if model.vocabulary is None or len(rows) * len(model.vocabulary) > BROADCAST_MODEL_ROWS:
+        return predict_sparse(model, responses, weights)
+    priors = {}
+    for r in rows:
+        priors.setdefault(r.label, []).append((r["class"], r.log_prior))
+    scored = (
+        weights.join(F.broadcast(dense_terms(model)), "term")
+        .groupBy("response", "label", "class")
+        .agg(F.sum(F.col("weight") * F.col("log_prob")).alias("dot"))
+    )
+    with_prior = scored.join(
+        F.broadcast(model.classes.select("label", "class", "log_prior")), ["label", "class"]
+    ).select("response", "label", "class", (F.col("dot") + F.col("log_prior")).alias("score"))
+    by_terms = _pick(with_prior)
+    fallback = []
+    for label, cls in sorted(priors.items()):
+        top = max(p for _, p in cls)
+        best = min(c for c, p in cls if p >= top - TIE)
+        fallback.append(
+            F.struct(F.lit(label).alias("label"), F.lit(best).cast("bigint").alias("predicted"),
+                     F.lit(dict(cls)[best]).alias("score"))
+        )
+    bare = responses.select("response").join(weights.select("response").distinct(), "response", "left_anti")
+    on_prior = bare.select("response", F.explode(F.array(*fallback)).alias("p")).select(
+        "response", "p.label", "p.predicted", "p.score"
+    )
+    return by_terms.unionByName(on_prior)
+
+
+def predict_sparse(model: NaiveBayesModel, responses: DataFrame, weights: DataFrame) -> DataFrame:
+    """predict() for models too large to broadcast densely: only seen
+    (label, class, term) entries are joined, and every class's score is
+    completed from the response's total weight."""
     model_terms = model.terms
     if model_terms.limit(BROADCAST_MODEL_ROWS + 1).count() <= BROADCAST_MODEL_ROWS:
         model_terms = F.broadcast(model_terms)
@@ -104,19 +181,4 @@ def predict(model: NaiveBayesModel, responses: DataFrame, weights: DataFrame) ->
     scored = grid.join(dots, ["response", "label", "class"], "left").select(
         "response", "label", "class", (F.col("base") + F.coalesce("dot", F.lit(0.0))).alias("score")
     )
-    per = scored.groupBy("response", "label").agg(
-        F.collect_list(F.struct("class", "score")).alias("cs")
-    )
-    best = F.array_max(F.transform("cs", lambda x: x["score"]))
-    chosen = F.array_min(
-        F.transform(F.filter("cs", lambda x: x["score"] >= best - TIE), lambda x: x["class"])
-    )
-    picked = per.select("response", "label", "cs", chosen.alias("predicted"))
-    return picked.select(
-        "response",
-        "label",
-        F.col("predicted").cast("bigint").alias("predicted"),
-        F.element_at(F.filter("cs", lambda x: x["class"] == F.col("predicted")), 1)["score"].alias(
-            "score"
-        ),
-    )
+    return _pick(scored)

@@ -76,8 +76,9 @@ class Experiment:
     @cached_property
     def naive_bayes_model(self) -> bayes.NaiveBayesModel:
         """The fitted model, its tables materialised once (a frozen model)."""
-        model = bayes.fit(self.train_weights, self.truth, self.vocabulary_size)
-        return bayes.NaiveBayesModel(model.classes.checkpoint(), model.terms.checkpoint())
+        terms = [r.term for r in self.vocabulary.select("term").collect()]
+        model = bayes.fit(self.train_weights, self.truth, len(terms), terms)
+        return bayes.NaiveBayesModel(model.classes.checkpoint(), model.terms.checkpoint(), terms)
 
     def naive_bayes(self) -> DataFrame:
         """(response, label, predicted, score) for every test response and label."""

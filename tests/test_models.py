@@ -66,3 +66,14 @@ def test_report(spark):
     avg = {r.average: (round(r.precision, 6), round(r.recall, 6), round(r.f1, 6), r.support)
            for r in metrics.report_averages(metrics.classification_report(pairs)).collect()}
     assert avg == {"macro": (0.333333, 0.388889, 0.355556, 6), "weighted": (0.444444, 0.5, 0.466667, 6)}
+
+
+def test_dense_and_sparse_scoring_agree(spark, tiny):
+    _, vocab, idf, weights, truth = tiny
+    terms = [r.term for r in vocab.collect()]
+    dense = bayes.fit(weights, truth, 3, terms)
+    docs = spark.createDataFrame([("salary",), ("unseen",), ("low morale low",)], "response string")
+    test_w = features.tfidf(features.term_counts(docs), idf)
+    a = {(r.response, r.label): (r.predicted, round(r.score, 9)) for r in bayes.predict(dense, docs, test_w).collect()}
+    b = {(r.response, r.label): (r.predicted, round(r.score, 9)) for r in bayes.predict_sparse(dense, docs, test_w).collect()}
+    assert a == b and len(a) == 3

@@ -95,17 +95,11 @@ def _pick(scored: DataFrame) -> DataFrame:
     )
 
 
-def dense_terms(model: NaiveBayesModel) -> DataFrame:
-    """(label, class, term, log_prob) for every class and vocabulary term:
-    ln((N(c, t) + 1) / (N(c) + V)), the unseen terms included."""
-    terms = F.array(*[F.lit(t) for t in model.vocabulary]).cast("array<string>")
-    grid = model.classes.select("label", "class", "log_denominator", F.explode(terms).alias("term"))
-    return grid.join(model.terms, ["label", "class", "term"], "left").select(
-        "label",
-        "class",
-        "term",
-        (F.coalesce("log_numerator", F.lit(0.0)) - F.col("log_denominator")).alias("log_prob"),
-    )
+def _class_rows(model: NaiveBayesModel) -> list:
+    rows = model.classes.limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} (label, class) pairs")
+    return sorted(rows, key=lambda r: (r.label, r["class"]))
 
 
 def predict(model: NaiveBayesModel, responses: DataFrame, weights: DataFrame) -> DataFrame:
@@ -114,43 +108,79 @@ def predict(model: NaiveBayesModel, responses: DataFrame, weights: DataFrame) ->
     `responses` lists the responses to score (one row each); `weights` is their
     (response, term, weight) table from the training vocabulary.
 
-    When labels x classes x vocabulary fits the broadcast limit, every term
-    carries its log-probability for every class, so a response's class scores
-    are one broadcast join and two aggregations keyed by the response: they
-    reuse the partitioning the weights already have, with no further shuffle.
-    Responses without a vocabulary term get each label's best prior. Larger
-    models fall back to `predict_sparse`.
+    When labels x classes x vocabulary fits the broadcast limit, the model is a
+    dense matrix of log-probabilities (one row per (label, class), one column
+    per term, unseen terms included) shipped with the tasks. Each task
+    gathers its responses' weights - already partitioned by response, so
+    without a shuffle - and scores them with one sparse-dense product per Arrow
+    batch. Responses without a vocabulary term score on the priors alone.
+    Larger models fall back to `predict_sparse`, which stays in joins.
     """
-    rows = model.classes.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} (label, class) pairs")
-    if model.vocabulary is None or len(rows) * len(model.vocabulary) > BROADCAST_MODEL_ROWS:
+    classes = _class_rows(model)
+    if model.vocabulary is None or len(classes) * len(model.vocabulary) > BROADCAST_MODEL_ROWS:
         return predict_sparse(model, responses, weights)
-    priors = {}
-    for r in rows:
-        priors.setdefault(r.label, []).append((r["class"], r.log_prior))
-    scored = (
-        weights.join(F.broadcast(dense_terms(model)), "term")
-        .groupBy("response", "label", "class")
-        .agg(F.sum(F.col("weight") * F.col("log_prob")).alias("dot"))
+    import numpy as np
+
+    terms = list(model.vocabulary)
+    position = {t: i for i, t in enumerate(terms)}
+    keys = [(r.label, int(r["class"])) for r in classes]
+    row_of = {k: i for i, k in enumerate(keys)}
+    log_probs = np.repeat(
+        -np.array([float(r.log_denominator) for r in classes])[:, None], len(terms), axis=1
+    )
+    for r in model.terms.collect():
+        log_probs[row_of[(r.label, int(r["class"]))], position[r.term]] += float(r.log_numerator)
+    priors = np.array([float(r.log_prior) for r in classes])
+    spans, start = [], 0
+    for label in sorted({k[0] for k in keys}):
+        n = sum(1 for k in keys if k[0] == label)
+        spans.append((label, start, n))
+        start += n
+    class_values = np.array([k[1] for k in keys], dtype="int64")
+    tie = TIE
+    spark = weights.sparkSession
+    index = spark.createDataFrame([(t, i) for t, i in position.items()], "term string, term_index int")
+    gathered = (
+        weights.join(F.broadcast(index), "term")
+        .groupBy("response")
+        .agg(F.collect_list("term_index").alias("indices"), F.collect_list("weight").alias("values"))
     )
-    with_prior = scored.join(
-        F.broadcast(model.classes.select("label", "class", "log_prior")), ["label", "class"]
-    ).select("response", "label", "class", (F.col("dot") + F.col("log_prior")).alias("score"))
-    by_terms = _pick(with_prior)
-    fallback = []
-    for label, cls in sorted(priors.items()):
-        top = max(p for _, p in cls)
-        best = min(c for c, p in cls if p >= top - TIE)
-        fallback.append(
-            F.struct(F.lit(label).alias("label"), F.lit(best).cast("bigint").alias("predicted"),
-                     F.lit(dict(cls)[best]).alias("score"))
-        )
     bare = responses.select("response").join(weights.select("response").distinct(), "response", "left_anti")
-    on_prior = bare.select("response", F.explode(F.array(*fallback)).alias("p")).select(
-        "response", "p.label", "p.predicted", "p.score"
+    docs = gathered.unionByName(
+        bare.select(
+            "response",
+            F.array().cast("array<int>").alias("indices"),
+            F.array().cast("array<double>").alias("values"),
+        )
     )
-    return by_terms.unionByName(on_prior)
+
+    def score(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            n = len(pdf)
+            scores = np.tile(priors, (n, 1))
+            for i, (idx, val) in enumerate(zip(pdf["indices"], pdf["values"])):
+                if len(idx):
+                    scores[i] += log_probs[:, np.asarray(idx, dtype=int)] @ np.asarray(val, dtype=float)
+            out_resp, out_label, out_pred, out_score = [], [], [], []
+            for label, first, width in spans:
+                part = scores[:, first:first + width]
+                top = part.max(axis=1, keepdims=True)
+                pick = np.argmax(part >= top - tie, axis=1)
+                out_resp.append(pdf["response"].to_numpy())
+                out_label.append(np.full(n, label, dtype=object))
+                out_pred.append(class_values[first + pick])
+                out_score.append(part[np.arange(n), pick])
+            yield pd.DataFrame({
+                "response": np.concatenate(out_resp) if out_resp else [],
+                "label": np.concatenate(out_label) if out_label else [],
+                "predicted": np.concatenate(out_pred) if out_pred else [],
+                "score": np.concatenate(out_score) if out_score else [],
+            })
+
+    return docs.mapInPandas(score, "response string, label string, predicted bigint, score double")
 
 
 def predict_sparse(model: NaiveBayesModel, responses: DataFrame, weights: DataFrame) -> DataFrame:

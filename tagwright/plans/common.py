@@ -65,13 +65,19 @@ class Inputs:
         """Coded rows with cleaned response text."""
         return R.clean_responses(self.coded, self.word_lists)
 
+    @cached_property
+    def reused(self) -> DataFrame:
+        """The prepared rows written once to the checkpoint folder, for jobs that
+        read them several times (each read would otherwise rescan the cells)."""
+        return self.prepared.checkpoint()
+
     @cached_property
     def labels(self) -> list[str]:
         return R.label_set(self.coded)
 
     def side(self, train: bool, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
         cond = F.col("uploaded_at") < F.lit(cutoff)
-        return self.prepared.where(cond if train else ~cond)
+        return self.reused.where(cond if train else ~cond)
 
     def consolidated_side(self, train: bool, cutoff: dt.datetime = DEFAULT_CUTOFF):
         """(wide consolidated table, its labels) of uploads before / from cutoff."""

@@ -39,7 +39,7 @@ def volume_split(inputs: Inputs, output_dir: str, model: str = "naive_bayes", se
     the other, and fill the blank test template. Returns the report."""
     spark = inputs.spark
     out = output_dir.rstrip("/")
-    split = S.split_by_source(inputs.prepared, seed)
+    split = S.split_by_source(inputs.prepared, seed).checkpoint()
     _write(
         split.select("file_id", "row_no", "response", "split", F.explode("marks").alias("m")).select(
             "row_no", "response", F.col("m.label").alias("label"), F.col("m.value").alias("value"),
@@ -145,8 +145,8 @@ class SubmissionLabeller:
     """Naive Bayes trained once on every coded workbook, for labelling answers."""
 
     def __init__(self, inputs: Inputs):
-        labels = inputs.labels
-        self.experiment = Experiment(R.consolidate(inputs.prepared, labels), labels)
+        labels = R.label_set(inputs.reused)
+        self.experiment = Experiment(R.consolidate(inputs.reused, labels), labels)
 
     def label(self, answers: DataFrame) -> DataFrame:
         """(submission_id, survey_code, label, predicted) for cleaned answers

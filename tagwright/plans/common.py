@@ -86,6 +86,11 @@ class Inputs:
         return R.consolidate(rows, labels), labels
 
     def submissions(self) -> DataFrame:
-        """Distinct submissions with an answer; re-deliveries are exact copies."""
+        """Distinct submissions with an answer.
+
+        A re-delivery repeats its original row exactly, so a distinct over the
+        columns the jobs use drops it. That is a hash aggregation with map-side
+        combining, cheaper than keeping the first row per id, which sorts.
+        """
         subs = self.table("submissions").where(F.col("answer").isNotNull())
-        return subs.dropDuplicates(["submission_id"])
+        return subs.select("submission_id", "survey_code", "answer", "submitted_at").distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tagwright.operators.forest import predict_per_label
 
 FEATURE_DIM = 512
+MAX_ITER = 100
 
 
 def kernel_gamma(weights: DataFrame, n: int, vocabulary_size: int) -> float:
@@ -79,6 +80,7 @@ def svm_fitter(n_train: int, c: float = 1.0):
             labelCol="target",
             regParam=1.0 / (c * max(n_train, 1)),
             standardization=False,
+            maxIter=MAX_ITER,
         )
         if n_classes == 2:
             return base.fit(rows)

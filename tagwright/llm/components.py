@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +57,34 @@ def _state(edges: DataFrame) -> tuple:
     """Count and order-free digest of the edges: one row for the whole table."""
     digest = F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))
     return tuple(edges.agg(F.count("*"), digest).first())
+
+
+def bucket_components(
+    members: DataFrame, links: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """(node, component) of items that verified links connect within shared buckets.
+
+    `members` has columns id and band, one row for each bucket an item is in. `links`
+    gets candidate pairs (a, b), a > b, and returns those that hold. Each item is first
+    compared with the smallest one of its bucket, and the links give first components.
+    Where a bucket still spans several, the pairs across them are compared as well. A
+    large group of copies is one component by then: the pairs within it are never
+    listed, and no link between components is missed.
+    """
+    shared = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    buckets = stored(
+        members.join(shared.where("leader < last"), "band").select("band", "id", "leader"), "buckets"
+    )
+    pairs = buckets.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    first = links(pairs.distinct())
+    groups = stored(connected_components(first), "groups")
+
+    placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component")
+    )
+    spread = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = stored(placed.join(spread.where("low < high").select("band"), "band", "left_semi"), "open")
+    other = rest.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
+    across = rest.join(other, "band").where("component < other")
+    across = across.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
+    return connected_components(first.union(links(across.distinct())))

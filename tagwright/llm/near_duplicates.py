@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwright.llm.components import connected_components
+from tagwright.llm.components import bucket_components
 from tagwright.llm.shingles import MULTIPLIER, mixed, shingles
 from tagwright.llm.storage import stored
 
@@ -189,30 +189,10 @@ def near_duplicate_groups(
         named.join(first.withColumnRenamed("class", "id"), [*same, "id"], "left_semi"), "classes"
     )
     members = classes.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    buckets = stored(
-        members.join(shared.where("leader < last"), "band").select("band", "id", "leader"), "buckets"
+    groups = bucket_components(
+        members, lambda pairs: _links(pairs, classes, texts, shingle_words, percent)
     )
 
-    pairs = buckets.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    links = _links(pairs.distinct(), classes, texts, shingle_words, percent)
-    groups = stored(connected_components(links), "groups")
-
-    placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")
-    )
-    mixed_buckets = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    open_rows = stored(
-        placed.join(mixed_buckets.where("low < high").select("band"), "band", "left_semi"), "open"
-    )
-    other = open_rows.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    across = open_rows.join(other, "band").where("component < other")
-    across = across.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
-    more = _links(across.distinct(), classes, texts, shingle_words, percent)
-    groups = connected_components(links.union(more))
-
     found = (
         first.join(groups.withColumnRenamed("node", "class"), "class", "left")
         .select(*same, F.coalesce("component", "class").alias("component_id"))

@@ -19,13 +19,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Characters with the Unicode property White_Space, which tokenizer patterns call \s.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Byte-level BPE keeps white space: one space joins the word after it, the rest
 # of a run stands alone.
 KEEPING_SPACE = re.compile(f"[{SPACE}]+(?![^{SPACE}])| ?[^{SPACE}]+|[{SPACE}]")
 DROPPING_SPACE = re.compile(f"[^{SPACE}]+")
+# Texts without any of these have single spaces and line feeds only, at which plain
+# string methods cut several times faster than the patterns.
+UNCOMMON = ["  ", " \n", "\n\n", "\0", *"\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"]
+UNCOMMON += map(chr, range(0x2000, 0x200B))
 # Characters of pieces remembered by one encoder before it starts afresh.
-REMEMBERED_CHARS = 6_000_000
+REMEMBERED_CHARS = 14_000_000
 BATCH_BYTES = 4_000_000
 
 
@@ -43,7 +47,7 @@ class PieceEncoder:
             settings = json.load(file)
         self.special = [t["content"] for t in settings["added_tokens"]]
         byte_level = (settings["pre_tokenizer"] or {}).get("type") == "ByteLevel"
-        self.pieces = (KEEPING_SPACE if byte_level else DROPPING_SPACE).findall
+        self.keeps_space = byte_level
         self.size = self.tokenizer.get_vocab_size()
         self._forget()
 
@@ -75,6 +79,15 @@ class PieceEncoder:
         self.used += total
         self.chars += sum(map(len, pieces))
 
+    def pieces(self, text: str) -> list[str]:
+        if any(s in text for s in self.special):
+            return [text]  # special strings change what stands beside them
+        if any(c in text for c in UNCOMMON):
+            return (KEEPING_SPACE if self.keeps_space else DROPPING_SPACE).findall(text)
+        if self.keeps_space:
+            return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        return text.split()
+
     def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(number of each piece, pieces of each text)."""
         if self.chars > REMEMBERED_CHARS:
@@ -83,10 +96,7 @@ class PieceEncoder:
         counts = np.zeros(len(texts), np.int64)
         for k, text in enumerate(texts):
             before = len(pieces)
-            if any(s in text for s in self.special):
-                pieces.append(text)  # special strings change what stands beside them
-            else:
-                pieces += self.pieces(text)
+            pieces += self.pieces(text)
             counts[k] = len(pieces) - before
         if new := set(pieces).difference(self.index):
             self._learn(sorted(new))

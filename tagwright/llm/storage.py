@@ -14,14 +14,24 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tagwright-llm/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(frame: DataFrame, purpose: str, arrow_rows: int | None = None) -> DataFrame:
     """Write `frame` as Parquet to shared storage and read it back.
 
     This cuts the lineage: when an executor is lost, later stages read the files
     again instead of repeating the work, and a table that is used several times
-    is computed once.
+    is computed once. `arrow_rows` limits the rows that Python workers get at once
+    while this table is computed, for rows that are large.
     """
-    path = shared_folder(frame.sparkSession, purpose)
+    spark = frame.sparkSession
+    path = shared_folder(spark, purpose)
     schema = frame.schema
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(schema).parquet(path)
+    before = spark.conf.get(ARROW_ROWS)
+    try:
+        spark.conf.set(ARROW_ROWS, str(arrow_rows or before))
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
+    return spark.read.schema(schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwright.llm.storage import stored
@@ -60,7 +60,9 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def bucket_components(
-    members: DataFrame, links: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    links: Callable[[DataFrame], DataFrame],
+    near: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """(node, component) of items that verified links connect within shared buckets.
 
@@ -70,21 +72,29 @@ def bucket_components(
     Where a bucket still spans several, the pairs across them are compared as well. A
     large group of copies is one component by then: the pairs within it are never
     listed, and no link between components is missed.
+
+    If `near` is given, members have a column print too, and pairs across components
+    whose prints are not near each other are left out.
     """
+    carried = ["print"] if near else []
     shared = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     buckets = stored(
-        members.join(shared.where("leader < last"), "band").select("band", "id", "leader"), "buckets"
+        members.join(shared.where("leader < last"), "band").select("band", "id", "leader", *carried), "buckets"
     )
     pairs = buckets.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     first = links(pairs.distinct())
     groups = stored(connected_components(first), "groups")
 
     placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")
+        "band", "id", F.coalesce("component", "id").alias("component"), *carried
     )
     spread = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rest = stored(placed.join(spread.where("low < high").select("band"), "band", "left_semi"), "open")
-    other = rest.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
+    other = rest.select(
+        "band", F.col("id").alias("b"), F.col("component").alias("other"), *(F.col(c).alias("other_print") for c in carried)
+    )
     across = rest.join(other, "band").where("component < other")
+    if near:
+        across = across.where(near(F.col("print"), F.col("other_print")))
     across = across.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
     return connected_components(first.union(links(across.distinct())))

@@ -54,29 +54,39 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column, window: int = 3) -> Column:
     """Words that lie in a run of `window` words found twice or more in the text.
 
-    The runs are sorted by hash with their positions, so equal ones are neighbours;
-    each position then adds the words it covers up to the next one.
+    Each run is one long: the upper bits of its hash and its position. Sorted, runs with
+    equal upper bits are neighbours; those few are compared by their whole hashes. Each
+    position found then adds the words it covers up to the next one.
     """
+    low = (1 << 31) - 1
 
-    def keyed(w: Column) -> Column:
+    def run(w: Column, i: Column) -> Column:
+        return F.xxhash64(*(F.get(w, i + k) for k in range(window)))
+
+    def packed(w: Column) -> Column:
         runs = F.transform(
-            w,
-            lambda x, i: F.struct(
-                F.xxhash64(x, *(F.get(w, i + k) for k in range(1, window))).alias("h"), i.alias("i")
-            ),
+            w, lambda x, i: run(w, i).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))
         )
         return F.sort_array(F.slice(runs, 1, F.greatest(F.size(w) - (window - 1), F.lit(0))))
 
-    def twice(runs: Column) -> Column:
-        same = lambda x, j: F.coalesce(F.get(runs, j)["h"] == x["h"], F.lit(False))
-        found = F.filter(runs, lambda x, j: same(x, j - 1) | same(x, j + 1))
+    def neighbours(runs: Column, same: Callable[[Column, Column], Column]) -> Column:
+        # A missing neighbour compares as null, which the filter takes as false.
+        return F.filter(
+            runs, lambda x, j: same(F.get(runs, j + 1), x) | same(F.get(runs, j - 1), x)
+        )
+
+    def repeats(w: Column, runs: Column) -> Column:
+        near = neighbours(runs, lambda x, y: F.shiftright(x, 31) == F.shiftright(y, 31))
+        place = lambda x: x.bitwiseAND(F.lit(low)).cast("int")
+        whole = F.transform(near, lambda x: F.struct(run(w, place(x)).alias("h"), place(x).alias("i")))
+        found = let(F.sort_array(whole), lambda t: neighbours(t, lambda x, y: x["h"] == y["h"]))
         return F.sort_array(F.transform(found, lambda x: x["i"]))
 
     def covered(at: Column) -> Column:
         gap = lambda p, k: F.least(F.lit(window), F.coalesce(F.get(at, k + 1) - p, F.lit(window)))
         return F.aggregate(F.transform(at, gap), F.lit(0), lambda total, x: total + x)
 
-    return let(let(let(words, keyed), twice), covered)
+    return let(words, lambda w: let(let(packed(w), lambda runs: repeats(w, runs)), covered))
 
 
 def shares(counts: Column, total: Column) -> Column:
@@ -91,9 +101,11 @@ def shares(counts: Column, total: Column) -> Column:
 
 
 def class_counts(text: Column, words: Column) -> Column:
-    """Characters of each class, and white space."""
+    """Characters of each class, and white space. Small letters, most of any text, are
+    taken out first, so only the rest is searched for every class."""
     spaces = F.length(text) - F.length(F.array_join(words, ""))
-    return F.array(*(count_matches(text, c) for c in CLASSES), spaces)
+    rare = F.regexp_replace(text, rf"[\p{{Ll}}{SPACE}]+", "")
+    return let(rare, lambda t: F.array(*(count_matches(t, c) for c in CLASSES), spaces))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:

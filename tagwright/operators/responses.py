@@ -32,7 +32,7 @@ LONG_COLUMNS = ["file_id", "row_no", "response", "label", "value"]
 def parse_label_value(cell: Column) -> Column:
     """A label cell as a whole number: trimmed of spaces, decimal digits with an
     optional all-zero fraction ('1', '1.0', ' 1', '2'); anything else is null."""
-    digits = F.regexp_extract(F.trim(cell), r"^([+-]?[0-9]+)(\.0*)?$", 1)
+    digits = F.regexp_extract(F.trim(cell), r"^([+-]?[0-9]+)(\.0*)?\z", 1)
     return F.when(digits == "", F.lit(None).cast("bigint")).otherwise(digits.try_cast("bigint"))
 
 
@@ -88,8 +88,9 @@ def clean_responses(coded: DataFrame, lists: WordLists) -> DataFrame:
 
 
 def long_marks(coded: DataFrame) -> DataFrame:
-    """Coded rows as (file_id, row_no, response, label, value)."""
-    return coded.select("file_id", "row_no", "response", F.explode("marks").alias("m")).select(
+    """Coded rows as (file_id, row_no, response, label, value). A row of a sheet without
+    label columns stays, with a null label and value."""
+    return coded.select("file_id", "row_no", "response", F.explode_outer("marks").alias("m")).select(
         "file_id", "row_no", "response", F.col("m.label").alias("label"), F.col("m.value").alias("value")
     )
 

@@ -31,9 +31,10 @@ def workbook_cells(
     table: DataFrame, order: list[str], rows_per_sheet: int = MAX_SHEET_ROWS - 1
 ) -> DataFrame:
     """Cells of one-sheet workbooks holding `table` in the order of `order`."""
-    numbered = number_in_order(table, order)
-    columns = table.columns
-    kinds = {f.name: ("n" if isinstance(f.dataType, NumericType) else "inlineStr") for f in table.schema.fields}
+    # Columns are addressed by position: label names may hold dots or differ in case only.
+    columns = [f"c{i}" for i in range(len(table.columns))]
+    kinds = {c: ("n" if isinstance(f.dataType, NumericType) else "inlineStr") for c, f in zip(columns, table.schema.fields)}
+    numbered = number_in_order(table.toDF(*columns), [columns[table.columns.index(o)] for o in order])
     placed = numbered.select(
         *[F.col(c) for c in columns],
         ((F.col("position") - 1) / rows_per_sheet).cast("bigint").alias("part"),
@@ -63,7 +64,7 @@ def workbook_cells(
     header = parts.select(
         "part",
         F.explode(F.array(*[F.struct(F.lit(i + 1).alias("col_no"), F.lit(c).alias("value"))
-                             for i, c in enumerate(columns)])).alias("h"),
+                             for i, c in enumerate(table.columns)])).alias("h"),
     ).select(
         "part", F.lit(1).alias("sheet_no"), F.lit(1).alias("row_no"),
         F.col("h.col_no").alias("col_no"), F.lit("s").alias("cell_type"), F.col("h.value").alias("value"),

@@ -39,3 +39,11 @@ def test_round_trip_with_rollover(spark, scratch):
     )
     assert got == sorted((r[0], (r[1], r[2])) for r in rows)
     assert all([c.label for c in r.cells] == ["Pay", "Staff"] for r in scanned)
+
+
+def test_label_names_with_dots_or_equal_but_for_case(spark):
+    table = spark.createDataFrame([("b", 1, 2, None), ("a", 3, 4, 5)], "response string, `Pay.1` int, Pay int, pay int")
+    cells = {(r.row_no, r.col_no): r.value for r in W.workbook_cells(table, ["response"]).collect()}
+    assert [cells[1, k] for k in range(1, 5)] == ["response", "Pay.1", "Pay", "pay"]
+    assert [cells[2, k] for k in range(1, 5)] == ["a", "3", "4", "5"]
+    assert (cells[3, 2], cells[3, 3], (3, 4) in cells) == ("1", "2", False)

@@ -119,3 +119,17 @@ def test_label_values(spark):
     df = spark.createDataFrame([(v,) for v in ["1", "1.0", " 1", "2", "x", "1.5", "0", None]], "c string")
     got = [r.v for r in df.select(R.parse_label_value(F.col("c")).alias("v")).collect()]
     assert got == [1, 1, 1, 2, None, None, 0, None]
+
+
+def test_label_cell_with_a_line_feed_is_not_a_number(spark):
+    df = spark.createDataFrame([("1\n",), ("1",)], "c string")
+    assert [r.v for r in df.select(R.parse_label_value(F.col("c")).alias("v")).collect()] == [None, 1]
+
+
+def test_rows_of_a_sheet_without_labels_stay(spark):
+    coded = spark.createDataFrame(
+        [(1, 2, "good", []), (2, 2, "fine", [("Pay", 1)])],
+        "file_id long, row_no int, response string, marks array<struct<label:string,value:long>>",
+    )
+    found = {tuple(r) for r in R.long_marks(coded).collect()}
+    assert found == {(1, 2, "good", None, None), (2, 2, "fine", "Pay", 1)}

@@ -148,26 +148,28 @@ class SubmissionLabeller:
         labels = R.label_set(inputs.reused)
         self.experiment = Experiment(R.consolidate(inputs.reused, labels), labels)
 
-    def label(self, answers: DataFrame) -> DataFrame:
-        """(submission_id, survey_code, label, predicted) for cleaned answers
-        (submission_id, survey_code, text). Each distinct text is scored once;
-        a text that cleaned to '' or has no known term scores on the prior."""
+    def score(self, answers: DataFrame) -> DataFrame:
+        """(text, label, predicted) of each distinct `text` among the answers. A text that
+        cleaned to '' or has no known term scores on the prior."""
         texts = answers.select(F.col("text").alias("response")).distinct()
-        scored = self.experiment.score_naive_bayes(texts).select(
+        return self.experiment.score_naive_bayes(texts).select(
             F.col("response").alias("text"), "label", "predicted"
         )
-        return answers.join(scored, "text").select("submission_id", "survey_code", "label", "predicted")
 
-
-def label_submissions(inputs: Inputs, answers: DataFrame) -> DataFrame:
-    return SubmissionLabeller(inputs).label(answers)
+    def label(self, answers: DataFrame) -> DataFrame:
+        """(submission_id, survey_code, label, predicted) for cleaned answers
+        (submission_id, survey_code, text)."""
+        return answers.join(self.score(answers), "text").select(
+            "submission_id", "survey_code", "label", "predicted"
+        )
 
 
 def label_new_submissions(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Label every distinct new answer, write the predictions and return them."""
     inputs = Inputs(spark, tables_dir)
-    predictions = label_submissions(inputs, cleaned_submissions(inputs))
+    # The answers are scored and joined, so they are cleaned once and kept.
+    predictions = SubmissionLabeller(inputs).label(cleaned_submissions(inputs).checkpoint())
     target = output_dir or scratch_folder(spark, "submission_labels")
     predictions.write.mode("overwrite").parquet(target)
     return spark.read.schema(
@@ -175,24 +177,26 @@ def label_new_submissions(spark: SparkSession, tables_dir: str,
     ).parquet(target)
 
 
-def label_shares(labelled: DataFrame, submitted: DataFrame) -> DataFrame:
-    """(survey_code, week, label, n_answers, n_marked, share) by week of submission.
+def marked_answers(answers: DataFrame, labeller: SubmissionLabeller, *keys: str) -> DataFrame:
+    """(keys, label, n_answers, n_marked): answers in each group, and those predicted to
+    carry the label.
 
-    labelled: (submission_id, survey_code, label, predicted);
-    submitted: (submission_id, submitted_at), one row per submission.
+    Equal texts of a group are counted before the predictions are joined, so a text that
+    many people gave is one row.
     """
-    joined = labelled.join(submitted, "submission_id").withColumn(
-        "week", F.to_date(F.date_trunc("week", "submitted_at"))
-    )
-    agg = joined.groupBy("survey_code", "week", "label").agg(
-        F.count(F.lit(1)).alias("n_answers"),
-        F.sum(F.when(F.col("predicted") >= 1, 1).otherwise(0)).cast("bigint").alias("n_marked"),
+    counted = answers.groupBy(*keys, "text").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    marked = F.when(F.col("predicted") >= 1, F.col("n")).otherwise(0)
+    return (
+        counted.join(labeller.score(counted), "text")
+        .groupBy(*keys, "label")
+        .agg(F.sum("n").alias("n_answers"), F.sum(marked).cast("bigint").alias("n_marked"))
     )
-    return agg.withColumn("share", F.col("n_marked") / F.col("n_answers"))
 
 
 def predicted_label_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of new answers predicted to carry each label, by survey and week of submission."""
     inputs = Inputs(spark, tables_dir)
-    answers = cleaned_submissions(inputs)
-    labelled = label_submissions(inputs, answers)
-    return label_shares(labelled, answers.select("submission_id", "submitted_at"))
+    week = F.to_date(F.date_trunc("week", "submitted_at"))
+    answers = cleaned_submissions(inputs).withColumn("week", week)
+    shares = marked_answers(answers, SubmissionLabeller(inputs), "survey_code", "week")
+    return shares.withColumn("share", F.col("n_marked") / F.col("n_answers"))

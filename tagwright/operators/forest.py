@@ -40,9 +40,13 @@ def label_classes(truth: DataFrame) -> dict[str, list[int]]:
 
 
 def _indexed(truth: DataFrame, label: str, classes: list[int]) -> DataFrame:
+    """Training values as class numbers. Their count stands in the column's metadata, since
+    MLlib refuses to infer more than 100 classes from the rows."""
     lit = F.array(*[F.lit(c) for c in classes]).cast("array<bigint>")
+    nominal = {"ml_attr": {"type": "nominal", "vals": [str(c) for c in classes]}}
+    target = (F.array_position(lit, F.col("value")) - 1).cast("double")
     return truth.where(F.col("label") == label).select(
-        "response", (F.array_position(lit, F.col("value")) - 1).cast("double").alias("target")
+        "response", target.alias("target", metadata=nominal)
     )
 
 

@@ -12,8 +12,11 @@ two values, with regParam = 1 / (C * n) to match the C-penalised objective.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LinearSVC, OneVsRest
-from pyspark.ml.functions import array_to_vector
+import math
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,20 +76,54 @@ def sparse_rows(responses: DataFrame, weights: DataFrame, vocabulary: DataFrame)
     )
 
 
-def svm_fitter(n_train: int, c: float = 1.0):
-    def fit_one(rows: DataFrame, n_classes: int):
-        base = LinearSVC(
+def fit_binary(rows: DataFrame, n_train: int, c: float = 1.0) -> LinearSVCModel:
+    """A linear SVM whose weights can be an optimum.
+
+    All-zero weights cost c * n, so no optimum is longer than sqrt(2 * c * n). The solver
+    can leave that ball when a class has very few examples, as the hinge loss has no
+    gradient at its kinks. Such a fit is repeated with half the steps, which stops before.
+    """
+    longest = math.sqrt(2.0 * c * max(n_train, 1))
+    steps = MAX_ITER
+    while True:
+        model = LinearSVC(
             featuresCol="features",
             labelCol="target",
             regParam=1.0 / (c * max(n_train, 1)),
             standardization=False,
-            maxIter=MAX_ITER,
-        )
-        if n_classes == 2:
-            return base.fit(rows)
-        return OneVsRest(
-            classifier=base, featuresCol="features", labelCol="target", parallelism=n_classes
+            maxIter=steps,
         ).fit(rows)
+        if steps == 0 or model.coefficients.norm(2) <= longest:
+            return model
+        steps //= 2
+
+
+class OneVsRestSVM:
+    """One linear SVM for each class; the largest margin wins, ties to the smaller class."""
+
+    def __init__(self, models: list[LinearSVCModel]):
+        self.models = models
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        margins = []
+        for k, model in enumerate(self.models):
+            rows = model.setPredictionCol("").setRawPredictionCol(f"margin_{k}").transform(rows)
+            margins.append(vector_to_array(F.col(f"margin_{k}"))[1])
+        best = F.array_position(F.array(*margins), F.array_max(F.array(*margins))) - 1
+        return rows.withColumn("prediction", best.cast("double"))
+
+
+def svm_fitter(n_train: int, c: float = 1.0):
+    def fit_one(rows: DataFrame, n_classes: int):
+        if n_classes == 2:
+            return fit_binary(rows, n_train, c)
+
+        def against_rest(k: int) -> LinearSVCModel:
+            own = (F.col("target") == k).cast("double")
+            return fit_binary(rows.select("features", own.alias("target")), n_train, c)
+
+        with ThreadPoolExecutor(max_workers=n_classes) as pool:
+            return OneVsRestSVM(list(pool.map(against_rest, range(n_classes))))
 
     return fit_one
 

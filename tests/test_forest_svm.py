@@ -65,3 +65,25 @@ def test_one_class_label_predicts_it(spark):
     pred = Experiment(train, ["Zero", "Even"], test).random_forest().collect()
     assert {r.predicted for r in pred if r.label == "Zero"} == {0}
     assert {r.predicted for r in pred if r.label == "Even"} <= {0, 2}
+
+
+def test_forest_takes_more_than_a_hundred_classes(spark):
+    rows = [(f"r{i}", f"word{i % 101}", [i % 101]) for i in range(202)]
+    train = spark.createDataFrame(rows, "response string, text string, values array<bigint>")
+    test = spark.createDataFrame([("t", "word7")], "response string, text string")
+    exp = Experiment(train, ["Many"], test)
+    assert 0 <= exp.random_forest(trees=2).first().predicted <= 100
+
+
+def test_svm_keeps_a_two_example_class_in_its_place(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        value = 4 if i < 2 else int(i % 10 == 0)
+        words = rng.sample(FILLER, 3) + ["pay"] * (value == 1) + ["rare"] * (value == 4)
+        rows.append((f"r{i}", " ".join(words), [value]))
+    train = spark.createDataFrame(rows, "response string, text string, values array<bigint>")
+    exp = Experiment(train, ["L"], train.select("response", "text"))
+    found = exp.svm().join(train, "response").select("predicted", F.col("values")[0].alias("value"))
+    right = found.where("predicted = value").count()
+    assert right >= 0.95 * 400 and found.where("predicted = 4").count() <= 2

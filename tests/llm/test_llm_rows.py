@@ -209,6 +209,36 @@ def test_repeated_lines_leave_one_occurrence(spark):
     assert lines.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_changed_words_are_found(spark):
+    # Lines of made-up words; each copy has as many words replaced as similarity 0.8 allows.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghiklmnoprstuvw", k=rng.randrange(2, 10)))
+    known, copies = [], []
+    for n in [6, 9, 12, 17, 30] * 30:
+        line = [word() for _ in range(n)]
+        copy = list(line)
+        for at in rng.sample(range(n), n):
+            new = [*copy[:at], word(), *copy[at + 1 :]]
+            one, other = " ".join(line), " ".join(new)
+            if edits(one, other) <= 0.2 * max(len(one), len(other)):
+                copy = new
+        known.append(" ".join(line))
+        copies.append(" ".join(copy))
+    changed = sum(a != b for a, b in zip(known, copies))
+    frame = spark.createDataFrame([(1, "\n".join(known)), (2, "\n".join(copies))], "doc_id long, text string")
+    found = {r.doc_id: r.removed for r in lines.repeated_lines(frame).collect()}
+    assert changed > 120 and set(found) == {2} and len(found[2]) >= 0.95 * len(copies)
+
+
 def test_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(i, v) for i, v in enumerate(rng.normal(size=(300, 24)).round(1).tolist())]

@@ -209,6 +209,12 @@ def test_repeated_lines_leave_one_occurrence(spark):
     assert lines.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_short_lines_in_many_places_leave_one(spark):
+    texts = ["All rights reserved.\nyes it is", "one\nall  rights reserved.", "All rights reserved.\n\n", "yes it is\n\n"]
+    frame = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in lines.repeated_lines(frame).collect()} == {1: [1], 2: [0]}
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -1,13 +1,14 @@
 r"""Personal identifiers: fixed forms first, then contexts learnt from them.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
-form. These seeds show which words tend to stand before an identifier. A graph of
-such patterns and the instances that follow them is scored in turns: patterns by the
+form. These seeds show which words tend to stand around an identifier: the word before
+it, the two words before it, the word after it. A graph of such patterns and the
+instances that stand in them is scored in turns: patterns by the
 share of their instances that are trusted, instances by the patterns that lead to
 them. Instances that reach a high score are identifiers in a form not listed here.
 
 All steps are column expressions, joins and aggregations; only the tokens that hold a
-digit or an @, with two words before them, leave the row they stand in.
+digit or an @, with the words around them, leave the row they stand in.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwright.llm.quality import SPACE
+from tagwright.llm.quality import SPACE, let
 from tagwright.llm.storage import stored
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -34,8 +35,10 @@ TOKEN = rf"[^{SPACE}0-9@]*+[0-9@][^{SPACE}]*+"
 CANDIDATE = rf"(?<![^{SPACE}]){TOKEN}(?:\x20{TOKEN})*+"
 # Private-use characters: one marks the cuts, the other replaces it in the texts.
 MARK, OTHER = "\ue000", "\ue001"
-SPAN = "struct<kind:int,start:int,end:int,text:string,before:string>"
-# A pattern counts once this many different trusted instances follow it.
+SPAN = "struct<kind:int,start:int,end:int,text:string,before:string,after:string>"
+# Characters of the text around a span that its patterns are taken from.
+AROUND = 64
+# A pattern counts once this many different trusted instances stand in it.
 MIN_SUPPORT = 3
 MIN_SCORE = 0.8
 MIN_DIGITS = 6
@@ -59,10 +62,11 @@ def valid(kind: str, text: Column) -> Column:
 
 
 def spans(text: Column, pattern: str, kind: int | None) -> Column:
-    """All matches with their positions in characters and the text just before them.
+    """All matches with their positions in characters and the text around them.
 
     Marks are set around the matches, the text is cut at the marks, and a running
-    length over the parts gives the positions.
+    length over the parts gives the positions. A zero stands for each earlier match in
+    the text before a span.
     """
     parts = F.split(F.regexp_replace(text, pattern, f"{MARK}$0{MARK}"), MARK)
     label = F.lit(kind).cast("int")
@@ -71,12 +75,11 @@ def spans(text: Column, pattern: str, kind: int | None) -> Column:
         end = seen["at"] + F.length(part)
         span = F.struct(
             label.alias("kind"), seen["at"].alias("start"), end.alias("end"),
-            part.alias("text"), seen["before"].alias("before"),
+            part.alias("text"), seen["before"].alias("before"), F.lit("").alias("after"),
         )
         found = F.when(seen["inside"], F.concat(seen["found"], F.array(span))).otherwise(seen["found"])
-        before = F.when(seen["inside"], F.concat(seen["before"], F.lit(" 0 "))).otherwise(
-            F.right(part, F.lit(64))
-        )
+        own = F.when(seen["inside"], F.lit(" 0 ")).otherwise(F.right(part, F.lit(AROUND)))
+        before = F.right(F.concat(seen["before"], own), F.lit(AROUND))
         return F.struct(
             end.alias("at"), (~seen["inside"]).alias("inside"), before.alias("before"), found.alias("found")
         ).cast(f"struct<at:int,inside:boolean,before:string,found:array<{SPAN}>>")
@@ -84,14 +87,31 @@ def spans(text: Column, pattern: str, kind: int | None) -> Column:
     start = F.struct(
         F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), F.array().alias("found")
     ).cast(f"struct<at:int,inside:boolean,before:string,found:array<{SPAN}>>")
-    found = F.aggregate(parts, start, step)["found"]
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
+    def located(cut: Column) -> Column:
+        # Matches are every second part.
+        after = lambda k: F.left(F.get(cut, 2 * k + 2), F.lit(AROUND))
+        return F.transform(
+            F.aggregate(cut, start, step)["found"], lambda s, k: s.withField("after", after(k))
+        )
+
+    return F.when(text.rlike(pattern), let(parts, located)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-def context(before: Column) -> Column:
-    """The last two words before a span in small letters; null if there are fewer."""
-    words = F.array_remove(F.split(F.lower(before), r"[^\p{L}]+"), "")
-    return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
+
+def patterns_of(before: Column, after: Column) -> Column:
+    """(place, words) of what stands around a span, in small letters: the word before it,
+    the two words before it, the word after it, as far as they exist."""
+    words = lambda text: F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), "")
+
+    def found(w: Column) -> Column:
+        last, last_two = F.get(w, F.size(w) - 1), F.concat_ws(" ", F.get(w, F.size(w) - 2), F.get(w, F.size(w) - 1))
+        return F.array(
+            F.struct(F.lit(1).alias("place"), last.alias("words")),
+            F.struct(F.lit(2).alias("place"), F.when(F.size(w) >= 2, last_two).alias("words")),
+            F.struct(F.lit(3).alias("place"), F.get(words(after), 0).alias("words")),
+        )
+
+    return F.filter(let(words(before), found), lambda p: p["words"].isNotNull())
 
 
 def row_key(id_col: str, text_col: str) -> list[Column]:
@@ -124,10 +144,12 @@ def _located(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _trusted(located: DataFrame) -> DataFrame:
     """(instance, kind) of the unlisted identifiers that patterns lead to."""
     rows = located.select(F.explode(F.concat("base", "other")).alias("s")).select(
-        context(F.col("s.before")).alias("pattern"), F.col("s.text").alias("instance"), F.col("s.kind")
+        F.explode(patterns_of(F.col("s.before"), F.col("s.after"))).alias("pattern"),
+        F.col("s.text").alias("instance"),
+        F.col("s.kind"),
     )
     edges = stored(
-        rows.where("pattern is not null").groupBy("pattern", "instance").agg(F.min("kind").alias("kind")),
+        rows.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")),
         "patterns",
     )
     seeds = edges.where("kind is not null").select("instance", "kind").distinct()
@@ -144,12 +166,15 @@ def _trusted(located: DataFrame) -> DataFrame:
             .join(totals, "pattern")
             .select("pattern", "kind", (F.col("support") / (F.col("n") + 0.5)).alias("share"))
         )
-        # An instance is doubted only as far as every pattern before it is.
+        # An instance is doubted only as far as every pattern around it is. Patterns of
+        # different places overlap in their words, so only the surest place counts.
         doubt = F.exp(F.sum(F.log(1 - F.col("share"))))
         led = (
             links.join(patterns, "pattern")
-            .groupBy("instance", "kind")
+            .groupBy("instance", "kind", "pattern.place")
             .agg((1 - doubt).alias("trust"))
+            .groupBy("instance", "kind")
+            .agg(F.max("trust").alias("trust"))
             .join(seeds.select("instance"), "instance", "left_anti")
         )
         scores = stored(seeds.unionByName(led), "trust")
@@ -190,7 +215,7 @@ def find_identifiers(
             ).alias("found")
         )
     )
-    rows = located.select("id", "text_hash", F.transform("base", lambda s: s.dropFields("before")).alias("base"))
+    rows = located.select("id", "text_hash", F.transform("base", lambda s: s.dropFields("before", "after")).alias("base"))
     same = rows["id"].eqNullSafe(found["id"]) & (rows["text_hash"] == found["text_hash"])
     none = F.slice("base", 1, 0)
     return rows.join(found, same, "left").select(

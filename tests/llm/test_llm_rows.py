@@ -209,6 +209,20 @@ def test_repeated_lines_leave_one_occurrence(spark):
     assert lines.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_identifiers_behind_one_word_or_another_number(spark):
+    # Invented numbers behind varying words.
+    openers = "amber birch cedar daisy elder fern grape hazel iris".split()
+    rows = [(i, f"{w} Tel: +1 (555) 010-{1000 + i}") for i, w in enumerate(openers)]
+    rows += [(20, "maple Tel: 555-0199-77"), (21, "Tel: 555-0188-66"), (22, "ring 555-0177-55 Tel 555-0166-44")]
+    rows += [(30 + i, f"+1 (555) 020-{1000 + i} {w} evenings") for i, w in enumerate(["weekday"] * 9)]
+    rows += [(40, "555-0155-33 weekday"), (41, "order 555-0144-22 shipped")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in identifiers.mask_identifiers(frame).collect()}
+    assert masked[20] == "maple Tel: [PHONE]" and masked[21] == "Tel: [PHONE]"
+    assert masked[22] == "ring 555-0177-55 Tel [PHONE]"
+    assert masked[40] == "[PHONE] weekday" and masked[41] == rows[-1][1]
+
+
 def test_short_lines_in_many_places_leave_one(spark):
     texts = ["All rights reserved.\nyes it is", "one\nall  rights reserved.", "All rights reserved.\n\n", "yes it is\n\n"]
     frame = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")

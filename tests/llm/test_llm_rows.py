@@ -288,6 +288,33 @@ def test_katz_probabilities_add_up_to_one(spark, docs, empty):
     assert language_model.score(empty, language_model.train(empty)).count() == 0
 
 
+def test_katz_backs_off_one_word_at_a_time(spark):
+    texts = ["a b c", "a b c", "d b e", "d b e", "a b c a", "e d"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    single = {r.w: r.log_p for r in model.words.collect()}
+    grams = [{(r.h, r.w): r.log_p for r in t.collect()} for t in model.grams]
+    weights = [{r.h: r.log_alpha for r in t.collect()} for t in model.weights]
+
+    def log_p(before, w):
+        if not before:
+            return single.get(w, model.log_unknown)
+        k = len(before) - 1
+        return grams[k].get((before[-1], w), weights[k].get(before[-1], 0.0) + log_p(before[:-1], w))
+
+    def steps(text):
+        before, w = language_model.histories_of(words(text), 3)
+        return list(zip(zip(*(h.view(np.int64).tolist() for h in before)), w.view(np.int64).tolist()))
+
+    for before in {before for text in texts for before, _ in steps(text)}:
+        assert sum(10 ** log_p(before, w) for w in [*single, None]) == pytest.approx(1)
+    frame = spark.createDataFrame([(1, "a b c"), (2, "a b e"), (3, "x b c q")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score(frame, model).collect()}
+    for row in frame.collect():
+        assert found[row.doc_id] == pytest.approx(sum(log_p(*step) for step in steps(row.text)))
+    # All word pairs of the second text are common, but not in this sequence.
+    assert found[2] < found[1] - 0.3
+
+
 def test_segmentations_are_distinct_draws_without_replacement(docs, empty):
     lattice = segmentations.lattices(tokenizer("piece_bpe_32k.model"))
     lattice.learn({"▁the"} - set(lattice.first))

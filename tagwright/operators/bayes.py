@@ -8,35 +8,58 @@ and V the vocabulary size. A response x scores
              = ln(n_c / n) - S(x) * ln(N(c) + V) + sum_{t: N(c,t) > 0} x_t * ln(N(c, t) + 1)
 
 with S(x) the sum of x's weights, because ln(0 + 1) = 0 for terms a class never
-saw. Fitting is two grouped sums; scoring is one join of the test weights to
-the seen (label, class, term) table, a join that is broadcast when that table
-is small enough. The prior is not smoothed, and a zero vector scores on the
-prior alone. The best class wins, ties within 1e-9 to the smaller class.
+saw. The prior is not smoothed, and a zero vector scores on the prior alone. The
+best class wins, ties within 1e-9 to the smaller class.
+
+Fitting is two grouped sums. The fitted model lists only the (class, term) pairs
+seen in training. It is sent to the tasks, where texts are weighted and scored in
+whole Arrow batches: nothing is shuffled, and the work follows the pairs that a
+batch's terms meet, whatever the number of labels and classes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MODEL_ROWS = 2_000_000
-MAX_CLASSES = 100_000
+from tagwright.functions.text import terms as terms_of
+
 TIE = 1e-9
+# Scores held at once by a task: responses of a slice times classes.
+SLICE_SCORES = 2_000_000
 
 
 @dataclass
 class NaiveBayesModel:
-    classes: DataFrame  # label, class, log_prior, log_denominator
-    terms: DataFrame  # label, class, term, log_numerator
-    vocabulary: list | None = None  # the terms, when small enough to score densely
+    """classes: label, class, log_prior, log_denominator. terms: label, class, term,
+    log_numerator. idf: term, idf of the vocabulary."""
+
+    classes: DataFrame
+    terms: DataFrame
+    idf: DataFrame
+
+    TABLES = {
+        "classes": "label string, class bigint, log_prior double, log_denominator double",
+        "terms": "label string, class bigint, term string, log_numerator double",
+        "idf": "term string, idf double",
+    }
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {
+            name: getattr(self, name).select(*(part.split()[0] for part in schema.split(", ")))
+            for name, schema in self.TABLES.items()
+        }
 
-def fit(weights: DataFrame, truth: DataFrame, vocabulary_size: int,
-        vocabulary: list | None = None) -> NaiveBayesModel:
-    """Fit from (response, term, weight) and (response, label, value).
-    `vocabulary`, the list of terms, enables dense scoring (see predict)."""
+
+def fit(weights: DataFrame, truth: DataFrame, idf: DataFrame, vocabulary_size: int) -> NaiveBayesModel:
+    """Fit from (response, term, weight) and (response, label, value); `idf` is the table
+    the weights were made with."""
     truth = truth.where(F.col("value").isNotNull())
     counts = truth.groupBy("label", F.col("value").alias("class")).agg(
         F.count(F.lit(1)).alias("n_c")
@@ -57,158 +80,144 @@ def fit(weights: DataFrame, truth: DataFrame, vocabulary_size: int,
         ),
     )
     terms = sums.select("label", "class", "term", F.log1p("n_ct").alias("log_numerator"))
-    return NaiveBayesModel(classes, terms, vocabulary)
-
-
-def _class_literal(model: NaiveBayesModel):
-    rows = model.classes.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} (label, class) pairs")
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r.label).alias("label"),
-                F.lit(r["class"]).cast("bigint").alias("class"),
-                F.lit(r.log_prior).alias("log_prior"),
-                F.lit(r.log_denominator).alias("log_denominator"),
-            )
-            for r in rows
-        ]
-    )
+    return NaiveBayesModel(classes, terms, idf)
 
 
-def _pick(scored: DataFrame) -> DataFrame:
-    """Best (class, score) per (response, label), ties within TIE to the smaller class."""
-    per = scored.groupBy("response", "label").agg(
-        F.collect_list(F.struct("class", "score")).alias("cs")
-    )
-    best = F.array_max(F.transform("cs", lambda x: x["score"]))
-    chosen = F.array_min(
-        F.transform(F.filter("cs", lambda x: x["score"] >= best - TIE), lambda x: x["class"])
-    )
-    picked = per.select("response", "label", "cs", chosen.alias("predicted"))
-    return picked.select(
-        "response",
-        "label",
-        F.col("predicted").cast("bigint").alias("predicted"),
-        F.element_at(F.filter("cs", lambda x: x["class"] == F.col("predicted")), 1)["score"].alias("score"),
-    )
+class Scorer:
+    """A fitted model as arrays, for scoring in tasks.
 
+    Classes stand in order of label and value; `first` and `label_of` tie them to labels.
+    """
 
-def _class_rows(model: NaiveBayesModel) -> list:
-    rows = model.classes.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} (label, class) pairs")
-    return sorted(rows, key=lambda r: (r.label, r["class"]))
+    def __init__(self, model: NaiveBayesModel):
+        tables = {name: table.toPandas() for name, table in model.tables().items()}
+        classes = tables["classes"].sort_values(["label", "class"], ignore_index=True)
+        self.labels = sorted(set(classes["label"]))
+        self.label_of = np.searchsorted(self.labels, classes["label"]) if len(classes) else np.zeros(0, int)
+        self.first = np.flatnonzero(np.r_[True, np.diff(self.label_of) != 0])[: len(self.labels)]
+        self.values = classes["class"].to_numpy(np.int64)
+        self.priors = classes["log_prior"].to_numpy(float)
+        self.denominators = classes["log_denominator"].to_numpy(float)
+
+        idf = tables["idf"].sort_values("term", ignore_index=True)
+        self.vocabulary = pa.array(idf["term"], pa.string())
+        self.idf = idf["idf"].to_numpy(float)
+        place = dict(zip(idf["term"], range(len(idf))))
+        number = {key: n for n, key in enumerate(zip(classes["label"], classes["class"]))}
+        seen = tables["terms"]
+        term = np.fromiter(map(place.__getitem__, seen["term"]), np.int64, len(seen))
+        self.seen_class = np.fromiter(map(number.__getitem__, zip(seen["label"], seen["class"])), np.int64, len(seen))
+        self.seen_value = seen["log_numerator"].to_numpy(float)
+        order = np.lexsort((self.seen_class, term))
+        self.seen_class, self.seen_value = self.seen_class[order], self.seen_value[order]
+        self.begins = np.searchsorted(term[order], np.arange(len(idf) + 1))
+
+    def weights(self, terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(response, term, weight) of a batch's responses: unit-length TF-IDF weights."""
+        lengths = pc.fill_null(pc.list_value_length(terms), 0).to_numpy(zero_copy_only=False)
+        response = np.repeat(np.arange(len(terms)), lengths)
+        found = pc.fill_null(pc.index_in(terms.flatten(), value_set=self.vocabulary), -1)
+        found = found.to_numpy(zero_copy_only=False).astype(np.int64)
+        known, size = found >= 0, max(len(self.idf), 1)
+        pairs, counts = np.unique(response[known] * size + found[known], return_counts=True)
+        response, term = pairs // size, pairs % size
+        weight = counts * self.idf[term]
+        norm = np.sqrt(np.bincount(response, weight * weight, len(terms)))
+        return response, term, weight / norm[response]
+
+    def scores(self, terms: pa.ListArray) -> np.ndarray:
+        """Score of each response for each class."""
+        n, classes = len(terms), len(self.values)
+        response, term, weight = self.weights(terms)
+        mass = np.bincount(response, weight, n)
+        known = self.begins[term + 1] - self.begins[term]
+        ends = np.cumsum(known)
+        entry = np.repeat(self.begins[term] - ends + known, known) + np.arange(known.sum())
+        cell = np.repeat(response, known) * classes + self.seen_class[entry]
+        dots = np.bincount(cell, np.repeat(weight, known) * self.seen_value[entry], n * classes)
+        return dots.reshape(n, classes) + self.priors - mass[:, None] * self.denominators
+
+    def best(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place of the winning class, highest score) per response and label."""
+        highest = np.maximum.reduceat(scores, self.first, axis=1)
+        places = np.where(scores >= highest[:, self.label_of] - TIE, np.arange(len(self.values)), len(self.values))
+        return np.minimum.reduceat(places, self.first, axis=1), highest
+
+
+def apply(model: NaiveBayesModel, docs: DataFrame, text: str,
+          result: Callable[[Scorer, np.ndarray], list[np.ndarray]], columns: str) -> DataFrame:
+    """(response, columns) for each row of `docs`, whose terms come from its column `text`.
+
+    `result` turns the scores of a slice into one array per column, with a row per response
+    and a value per label; each becomes a column of lists in the order of the label names.
+    """
+    scorer = Scorer(model)
+    names = [part.split()[0] for part in columns.split(", ")]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = max(SLICE_SCORES // max(len(scorer.values), 1), 1)
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                arrays = [part.column(0)]
+                if len(scorer.values):
+                    found = result(scorer, scorer.scores(part.column(1)))
+                else:
+                    found = [np.zeros((part.num_rows, 0), np.int64)] * len(names)
+                for values, name in zip(found, names):
+                    ends = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * values.shape[1])
+                    arrays.append(pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1))))
+                yield pa.RecordBatch.from_arrays(arrays, names=["response", *names])
 
-def predict(model: NaiveBayesModel, responses: DataFrame, weights: DataFrame) -> DataFrame:
-    """(response, label, predicted, score) for every response and model label.
+    kind = docs.schema["response"].dataType.simpleString()
+    return docs.select("response", terms_of(text).alias("terms")).mapInArrow(run, f"response {kind}, {columns}")
 
-    `responses` lists the responses to score (one row each); `weights` is their
-    (response, term, weight) table from the training vocabulary.
 
-    When labels x classes x vocabulary fits the broadcast limit, the model is a
-    dense matrix of log-probabilities (one row per (label, class), one column
-    per term, unseen terms included) shipped with the tasks. Each task
-    gathers its responses' weights - already partitioned by response, so
-    without a shuffle - and scores them with one sparse-dense product per Arrow
-    batch. Responses without a vocabulary term score on the priors alone.
-    Larger models fall back to `predict_sparse`, which stays in joins.
-    """
-    classes = _class_rows(model)
-    if model.vocabulary is None or len(classes) * len(model.vocabulary) > BROADCAST_MODEL_ROWS:
-        return predict_sparse(model, responses, weights)
-    import numpy as np
-
-    terms = list(model.vocabulary)
-    position = {t: i for i, t in enumerate(terms)}
-    keys = [(r.label, int(r["class"])) for r in classes]
-    row_of = {k: i for i, k in enumerate(keys)}
-    log_probs = np.repeat(
-        -np.array([float(r.log_denominator) for r in classes])[:, None], len(terms), axis=1
-    )
-    for r in model.terms.collect():
-        log_probs[row_of[(r.label, int(r["class"]))], position[r.term]] += float(r.log_numerator)
-    priors = np.array([float(r.log_prior) for r in classes])
-    spans, start = [], 0
-    for label in sorted({k[0] for k in keys}):
-        n = sum(1 for k in keys if k[0] == label)
-        spans.append((label, start, n))
-        start += n
-    class_values = np.array([k[1] for k in keys], dtype="int64")
-    tie = TIE
-    spark = weights.sparkSession
-    index = spark.createDataFrame([(t, i) for t, i in position.items()], "term string, term_index int")
-    gathered = (
-        weights.join(F.broadcast(index), "term")
-        .groupBy("response")
-        .agg(F.collect_list("term_index").alias("indices"), F.collect_list("weight").alias("values"))
-    )
-    bare = responses.select("response").join(weights.select("response").distinct(), "response", "left_anti")
-    docs = gathered.unionByName(
-        bare.select(
-            "response",
-            F.array().cast("array<int>").alias("indices"),
-            F.array().cast("array<double>").alias("values"),
-        )
-    )
+def label_names(model: NaiveBayesModel) -> list[str]:
+    """The model's labels in code-point order, as lists of results are aligned."""
+    return sorted(r.label for r in model.classes.select("label").distinct().collect())
 
-    def score(batches):
-        import numpy as np
-        import pandas as pd
-
-        for pdf in batches:
-            n = len(pdf)
-            scores = np.tile(priors, (n, 1))
-            for i, (idx, val) in enumerate(zip(pdf["indices"], pdf["values"])):
-                if len(idx):
-                    scores[i] += log_probs[:, np.asarray(idx, dtype=int)] @ np.asarray(val, dtype=float)
-            out_resp, out_label, out_pred, out_score = [], [], [], []
-            for label, first, width in spans:
-                part = scores[:, first:first + width]
-                top = part.max(axis=1, keepdims=True)
-                pick = np.argmax(part >= top - tie, axis=1)
-                out_resp.append(pdf["response"].to_numpy())
-                out_label.append(np.full(n, label, dtype=object))
-                out_pred.append(class_values[first + pick])
-                out_score.append(part[np.arange(n), pick])
-            yield pd.DataFrame({
-                "response": np.concatenate(out_resp) if out_resp else [],
-                "label": np.concatenate(out_label) if out_label else [],
-                "predicted": np.concatenate(out_pred) if out_pred else [],
-                "score": np.concatenate(out_score) if out_score else [],
-            })
-
-    return docs.mapInPandas(score, "response string, label string, predicted bigint, score double")
-
-
-def predict_sparse(model: NaiveBayesModel, responses: DataFrame, weights: DataFrame) -> DataFrame:
-    """predict() for models too large to broadcast densely: only seen
-    (label, class, term) entries are joined, and every class's score is
-    completed from the response's total weight."""
-    model_terms = model.terms
-    if model_terms.limit(BROADCAST_MODEL_ROWS + 1).count() <= BROADCAST_MODEL_ROWS:
-        model_terms = F.broadcast(model_terms)
-    dots = (
-        weights.join(model_terms, "term")
-        .groupBy("response", "label", "class")
-        .agg(F.sum(F.col("weight") * F.col("log_numerator")).alias("dot"))
-    )
-    mass = weights.groupBy("response").agg(F.sum("weight").alias("mass"))
-    grid = (
-        responses.select("response")
-        .join(mass, "response", "left")
-        .select("response", F.coalesce("mass", F.lit(0.0)).alias("mass"),
-                F.explode(_class_literal(model)).alias("c"))
-        .select(
-            "response",
-            F.col("c.label").alias("label"),
-            F.col("c.class").alias("class"),
-            (F.col("c.log_prior") - F.col("mass") * F.col("c.log_denominator")).alias("base"),
-        )
-    )
-    scored = grid.join(dots, ["response", "label", "class"], "left").select(
-        "response", "label", "class", (F.col("base") + F.coalesce("dot", F.lit(0.0))).alias("score")
-    )
-    return _pick(scored)
+
+def predict_lists(model: NaiveBayesModel, docs: DataFrame, text: str = "response") -> DataFrame:
+    """(response, predicted, score): lists with the class and its score for each label."""
+
+    def result(scorer: Scorer, scores: np.ndarray) -> list[np.ndarray]:
+        place, _ = scorer.best(scores)
+        return [scorer.values[place], np.take_along_axis(scores, place, 1)]
+
+    return apply(model, docs, text, result, "predicted array<bigint>, score array<double>")
+
+
+def predict(model: NaiveBayesModel, docs: DataFrame, text: str = "response") -> DataFrame:
+    """(response, label, predicted, score) for every row of `docs` and every label."""
+    names = F.array(*map(F.lit, label_names(model))).cast("array<string>")
+    lists = predict_lists(model, docs, text)
+    each = F.explode(F.arrays_zip(names.alias("label"), "predicted", "score")).alias("p")
+    return lists.select("response", each).select("response", "p.label", "p.predicted", "p.score")
+
+
+def margins(model: NaiveBayesModel, docs: DataFrame, text: str = "response") -> DataFrame:
+    """(response, margin): for each label the highest class score less the second highest,
+    rounded to 6 decimals; infinity for a label with one class."""
+
+    def result(scorer: Scorer, scores: np.ndarray) -> list[np.ndarray]:
+        highest = np.maximum.reduceat(scores, scorer.first, axis=1)
+        places = np.where(scores == highest[:, scorer.label_of], np.arange(scores.shape[1]), scores.shape[1])
+        place = np.minimum.reduceat(places, scorer.first, axis=1)
+        rest = scores.copy()
+        np.put_along_axis(rest, place, -np.inf, 1)
+        return [np.round(highest - np.maximum.reduceat(rest, scorer.first, axis=1), 6)]
+
+    return apply(model, docs, text, result, "margin array<double>")
+
+
+def mark_margins(model: NaiveBayesModel, docs: DataFrame, text: str = "response") -> DataFrame:
+    """(response, margin): for each label the highest score among classes of 1 or more less
+    the highest among the others, rounded to 6 decimals; infinite where one kind is absent."""
+
+    def result(scorer: Scorer, scores: np.ndarray) -> list[np.ndarray]:
+        marked = np.maximum.reduceat(np.where(scorer.values >= 1, scores, -np.inf), scorer.first, axis=1)
+        other = np.maximum.reduceat(np.where(scorer.values < 1, scores, -np.inf), scorer.first, axis=1)
+        return [np.round(marked - other, 6)]
+
+    return apply(model, docs, text, result, "margin array<double>")

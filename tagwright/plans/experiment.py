@@ -76,19 +76,13 @@ class Experiment:
     @cached_property
     def naive_bayes_model(self) -> bayes.NaiveBayesModel:
         """The fitted model, its tables materialised once (a frozen model)."""
-        terms = [r.term for r in self.vocabulary.select("term").collect()]
-        model = bayes.fit(self.train_weights, self.truth, len(terms), terms)
-        return bayes.NaiveBayesModel(model.classes.checkpoint(), model.terms.checkpoint(), terms)
+        model = bayes.fit(self.train_weights, self.truth, self.idf, self.vocabulary_size)
+        return bayes.NaiveBayesModel(model.classes.checkpoint(), model.terms.checkpoint(), self.idf)
 
     def naive_bayes(self) -> DataFrame:
         """(response, label, predicted, score) for every test response and label."""
-        return bayes.predict(self.naive_bayes_model, self.test, self.test_weights)
-
-    def score_naive_bayes(self, docs: DataFrame) -> DataFrame:
-        """Score other documents (response[, text]) with the frozen model."""
-        text = "text" if "text" in docs.columns else "response"
-        weights = features.tfidf(features.term_counts(docs, text), self.idf)
-        return bayes.predict(self.naive_bayes_model, docs, weights)
+        text = "text" if "text" in self.test.columns else "response"
+        return bayes.predict(self.naive_bayes_model, self.test, text)
 
     @cached_property
     def _vectorizer(self) -> features.Vectorizer:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagwright.config import scratch_folder
 from tagwright.functions.text import clean_text
-from tagwright.operators import metrics
+from tagwright.operators import bayes, metrics
 from tagwright.operators import responses as R
 from tagwright.operators import splits as S
 from tagwright.plans.common import Inputs
@@ -142,34 +142,36 @@ def sort_responses_by_label_split(spark: SparkSession, tables_dir: str,
 
 
 class SubmissionLabeller:
-    """Naive Bayes trained once on every coded workbook, for labelling answers."""
+    """Naive Bayes trained on every coded workbook, or one that was stored, for labelling
+    answers. Equal texts get equal labels."""
 
-    def __init__(self, inputs: Inputs):
-        labels = R.label_set(inputs.reused)
-        self.experiment = Experiment(R.consolidate(inputs.reused, labels), labels)
+    def __init__(self, inputs: Inputs | None = None, model: bayes.NaiveBayesModel | None = None):
+        if model is None:
+            labels = R.label_set(inputs.reused)
+            model = Experiment(R.consolidate(inputs.reused, labels), labels).naive_bayes_model
+        self.model = model
+        self.labels = bayes.label_names(model)
 
     def score(self, answers: DataFrame) -> DataFrame:
         """(text, label, predicted) of each distinct `text` among the answers. A text that
         cleaned to '' or has no known term scores on the prior."""
         texts = answers.select(F.col("text").alias("response")).distinct()
-        return self.experiment.score_naive_bayes(texts).select(
-            F.col("response").alias("text"), "label", "predicted"
-        )
+        return bayes.predict(self.model, texts).select(F.col("response").alias("text"), "label", "predicted")
 
-    def label(self, answers: DataFrame) -> DataFrame:
-        """(submission_id, survey_code, label, predicted) for cleaned answers
-        (submission_id, survey_code, text)."""
-        return answers.join(self.score(answers), "text").select(
-            "submission_id", "survey_code", "label", "predicted"
-        )
+    def label(self, answers: DataFrame, *keys: str) -> DataFrame:
+        """(keys, label, predicted) for cleaned answers with a column `text`; the keys are
+        submission_id and survey_code unless given. Each answer is scored where it is."""
+        keys = keys or ("submission_id", "survey_code")
+        rows = answers.select(F.struct(*keys).alias("response"), "text")
+        found = bayes.predict(self.model, rows, "text")
+        return found.select("response.*", "label", "predicted")
 
 
 def label_new_submissions(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Label every distinct new answer, write the predictions and return them."""
     inputs = Inputs(spark, tables_dir)
-    # The answers are scored and joined, so they are cleaned once and kept.
-    predictions = SubmissionLabeller(inputs).label(cleaned_submissions(inputs).checkpoint())
+    predictions = SubmissionLabeller(inputs).label(cleaned_submissions(inputs))
     target = output_dir or scratch_folder(spark, "submission_labels")
     predictions.write.mode("overwrite").parquet(target)
     return spark.read.schema(

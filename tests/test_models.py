@@ -1,3 +1,6 @@
+import math
+import random
+
 import pytest
 
 from tagwright.operators import bayes, features, metrics
@@ -37,12 +40,52 @@ def test_vocabulary_ties_break_by_term(tiny):
 
 
 def test_naive_bayes_scores(spark, tiny):
-    _, vocab, idf, weights, truth = tiny
-    model = bayes.fit(weights, truth, 3)
+    _, _, idf, weights, truth = tiny
+    model = bayes.fit(weights, truth, idf, 3)
     docs = spark.createDataFrame([("salary",), ("unseen",)], "response string")
-    test_w = features.tfidf(features.term_counts(docs), idf)
-    got = {r.response: (r.predicted, round(r.score, 6)) for r in bayes.predict(model, docs, test_w).collect()}
-    assert got == {"salary": (0, -1.883642), "unseen": (0, -0.405465)}
+    got = {r.response: (r.label, r.predicted, round(r.score, 6)) for r in bayes.predict(model, docs).collect()}
+    assert got == {"salary": ("L", 0, -1.883642), "unseen": ("L", 0, -0.405465)}
+
+
+@pytest.mark.parametrize("slice_scores", [1, 10_000])
+def test_scores_match_the_formula(spark, monkeypatch, slice_scores):
+    """Many labels and classes, in slices of any size, against one sum per class."""
+    monkeypatch.setattr(bayes, "SLICE_SCORES", slice_scores)
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["low", "pay", "shift", "rude", "noise", "late"], k=rng.randrange(1, 6))) for _ in range(60)]
+    texts = sorted(set(texts))
+    truth = [(t, f"label {k}", rng.randrange(1 + k)) for t in texts for k in range(12)]
+    counts = features.term_counts(spark.createDataFrame([(t,) for t in texts], "response string"))
+    vocabulary = features.top_vocabulary(counts, 5)
+    idf = features.idf_weights(counts, vocabulary, len(texts))
+    weights = features.tfidf(counts, idf)
+    model = bayes.fit(weights, spark.createDataFrame(truth, "response string, label string, value bigint"), idf, 5)
+    x = {}
+    for r in weights.collect():
+        x.setdefault(r.response, {})[r.term] = r.weight
+    terms = {t for row in x.values() for t in row}
+    expected, gaps = {}, {}
+    for label in {k for _, k, _ in truth}:
+        classes = {}
+        for text, name, value in truth:
+            if name == label:
+                classes.setdefault(value, []).append(text)
+        for text in texts:
+            scores = {}
+            for value, members in classes.items():
+                seen = {t: sum(x.get(m, {}).get(t, 0) for m in members) for t in terms}
+                total = sum(seen.values()) + 5
+                scores[value] = math.log(len(members) / len(texts)) + sum(
+                    w * math.log((seen[t] + 1) / total) for t, w in x.get(text, {}).items()
+                )
+            top = sorted(scores.values())[::-1]
+            expected[text, label] = min(v for v, s in scores.items() if s >= top[0] - 1e-9)
+            gaps[text, label] = top[0] - top[1] if len(top) > 1 else math.inf
+    docs = spark.createDataFrame([(t,) for t in texts], "response string")
+    assert {(r.response, r.label): r.predicted for r in bayes.predict(model, docs).collect()} == expected
+    names = bayes.label_names(model)
+    for row in bayes.margins(model, docs).collect():
+        assert row.margin == pytest.approx([gaps[row.response, n] for n in names], abs=2e-6)
 
 
 def test_vector_form_agrees(spark, tiny):
@@ -66,14 +109,3 @@ def test_report(spark):
     avg = {r.average: (round(r.precision, 6), round(r.recall, 6), round(r.f1, 6), r.support)
            for r in metrics.report_averages(metrics.classification_report(pairs)).collect()}
     assert avg == {"macro": (0.333333, 0.388889, 0.355556, 6), "weighted": (0.444444, 0.5, 0.466667, 6)}
-
-
-def test_dense_and_sparse_scoring_agree(spark, tiny):
-    _, vocab, idf, weights, truth = tiny
-    terms = [r.term for r in vocab.collect()]
-    dense = bayes.fit(weights, truth, 3, terms)
-    docs = spark.createDataFrame([("salary",), ("unseen",), ("low morale low",)], "response string")
-    test_w = features.tfidf(features.term_counts(docs), idf)
-    a = {(r.response, r.label): (r.predicted, round(r.score, 9)) for r in bayes.predict(dense, docs, test_w).collect()}
-    b = {(r.response, r.label): (r.predicted, round(r.score, 9)) for r in bayes.predict_sparse(dense, docs, test_w).collect()}
-    assert a == b and len(a) == 3

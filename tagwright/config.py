@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Plans hold the cleaning word lists; their printed form needn't.
+    "spark.sql.maxPlanStringLength": "1000000",
     # Streaming state (seen answer ids) on local disk instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,13 +4,15 @@ Cleaning runs in seven steps: lower-case, strip symbols, split on whitespace,
 drop stop words, map synonyms, reduce nouns to their base form, and join the
 words again. Every step is a built-in Spark expression, so cleaning is one
 narrow stage inside whole-stage code generation: no Python worker and no
-shuffle. The word lists are small fixed tables; `WordLists.from_tables` turns
-them into lookup literals after checking their size, and `clean_tokens_by_join`
-applies the same lists through joins when they are too large to inline.
+shuffle. `WordLists.from_tables` turns the word lists into lookup tables that
+travel with the plan; a token costs one hash and one short comparison, whether a
+list has a hundred entries or a million.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -37,17 +39,15 @@ NOUN_SUFFIX_RULES = [
     ("ies", "y"),
 ]
 
-# Word lists above this many entries are applied by joins, not inlined.
-MAX_INLINE_ENTRIES = 100_000
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def lowercase(text: Column | str) -> Column:
-    """Unicode full lower-casing, independent of locale."""
-    return F.lower(_col(text))
+    """Unicode full lower-casing. The two letters that Turkish maps differently are
+    replaced first, so the result doesn't depend on the locale of the JVM."""
+    dotted = F.replace(_col(text), F.lit("\u0130"), F.lit("i\u0307"))
+    return F.lower(F.translate(dotted, "I", "i"))
 
 
 def strip_special_chars(text: Column | str) -> Column:
@@ -60,26 +60,37 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(f"[^{WHITESPACE}]+"), 0)
 
 
+class Lookup:
+    """A string map as a column expression: an array of small maps, chosen by checksum."""
+
+    def __init__(self, mapping: dict[str, str]):
+        self.size = len(mapping) or 1
+        slots: list[dict] = [{} for _ in range(self.size)]
+        for key, value in mapping.items():
+            slots[zlib.crc32(key.encode()) % self.size][key] = value
+        # One JSON text becomes one constant of the plan, however many entries it has.
+        self.table = F.from_json(F.lit(json.dumps(slots, ensure_ascii=False)), "array<map<string,string>>")
+
+    def get(self, word: Column) -> Column:
+        """The value of a word, or null."""
+        slot = F.get(self.table, (F.crc32(word) % self.size).cast("int"))
+        return F.try_element_at(slot, word)
+
+
 def remove_stop_words(tokens: Column | str, stop_words) -> Column:
     """Drop tokens equal to a stop word, keeping order and repeats."""
-    words = sorted(set(stop_words))
-    if not words:
+    if not stop_words:
         return _col(tokens)
-    # IN over many literals becomes a hash-set lookup.
-    return F.filter(_col(tokens), lambda w: ~w.isin(words))
+    found = Lookup(dict.fromkeys(stop_words, ""))
+    return F.filter(_col(tokens), lambda w: found.get(w).isNull())
 
 
 def map_tokens(tokens: Column | str, mapping: dict[str, str]) -> Column:
     """Replace each token found in `mapping` by its value, in one pass."""
     if not mapping:
         return _col(tokens)
-    keys = sorted(mapping)
-    lookup = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(mapping[k]))])
-    # The hash-set test keeps misses, the common case, off the map scan.
-    return F.transform(
-        _col(tokens),
-        lambda w: F.when(w.isin(keys), F.try_element_at(lookup, w)).otherwise(w),
-    )
+    found = Lookup(mapping)
+    return F.transform(_col(tokens), lambda w: F.coalesce(found.get(w), w))
 
 
 def rejoin_tokens(tokens: Column | str) -> Column:
@@ -121,13 +132,6 @@ def lemma_table(nouns: DataFrame, exceptions: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} entries; use clean_tokens_by_join")
-    return rows
-
-
 @dataclass(frozen=True)
 class WordLists:
     """The cleaning word lists as lookup values.
@@ -148,12 +152,11 @@ class WordLists:
         synonyms: DataFrame,
         nouns: DataFrame,
         exceptions: DataFrame,
-        max_entries: int = MAX_INLINE_ENTRIES,
     ) -> "WordLists":
-        """Load the lists, refusing any list above `max_entries` entries."""
-        stops = _bounded_rows(stop_words.select("word").distinct(), max_entries, "stop_words")
-        syn = _bounded_rows(synonyms.select("word", "replacement"), max_entries, "synonyms")
-        lem = _bounded_rows(lemma_table(nouns, exceptions), max_entries, "lemma table")
+        """Load the lists. They are dictionaries of a language and don't grow with the data."""
+        stops = stop_words.select("word").distinct().collect()
+        syn = synonyms.select("word", "replacement").collect()
+        lem = lemma_table(nouns, exceptions).collect()
         return cls(
             stop_words=tuple(sorted(r.word for r in stops)),
             synonyms={r.word: r.replacement for r in syn},
@@ -183,59 +186,6 @@ def clean_text(text: Column | str, lists: WordLists) -> Column:
     return rejoin_tokens(clean_tokens(text, lists))
 
 
-def clean_tokens_by_join(
-    df: DataFrame,
-    key: str,
-    text: str,
-    stop_words: DataFrame,
-    synonyms: DataFrame,
-    nouns: DataFrame,
-    exceptions: DataFrame,
-) -> DataFrame:
-    """Clean `text` of each `key` with word lists of any size, through joins.
-
-    Returns (key, tokens). Tokens are exploded with their positions, looked up
-    in the stop list and in one derived token map, and gathered again in
-    order. This costs a shuffle of all tokens, so `clean_tokens` is preferred
-    whenever the lists fit the inline limit.
-    """
-    lemmas = lemma_table(nouns, exceptions)
-    composed = (
-        synonyms.alias("s")
-        .join(lemmas.alias("l"), F.col("s.replacement") == F.col("l.form"), "left")
-        .select(
-            F.col("s.word").alias("token"),
-            F.coalesce(F.col("l.lemma"), F.col("s.replacement")).alias("mapped"),
-        )
-    )
-    token_map = composed.unionByName(
-        lemmas.join(synonyms.select(F.col("word").alias("form")), "form", "left_anti").select(
-            F.col("form").alias("token"), F.col("lemma").alias("mapped")
-        )
-    )
-    base = df.select(key, tokenize(strip_special_chars(lowercase(text))).alias("tokens"))
-    exploded = base.select(key, F.posexplode("tokens").alias("pos", "token"))
-    kept = exploded.join(
-        stop_words.select(F.col("word").alias("token")).distinct(), "token", "left_anti"
-    )
-    mapped = kept.join(token_map, "token", "left").select(
-        key, "pos", F.coalesce("mapped", "token").alias("token")
-    )
-    gathered = mapped.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("pairs")
-    )
-    return (
-        base.select(key)
-        .join(gathered, key, "left")
-        .select(
-            key,
-            F.coalesce(
-                F.transform("pairs", lambda p: p["token"]), F.array().cast("array<string>")
-            ).alias("tokens"),
-        )
-    )
-
-
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
@@ -251,12 +201,12 @@ def split_on_spaces(text: Column | str) -> Column:
 
 
 __all__ = [
+    "Lookup",
     "WHITESPACE",
     "NOUN_SUFFIX_RULES",
     "WordLists",
     "clean_text",
     "clean_tokens",
-    "clean_tokens_by_join",
     "lemma_table",
     "lowercase",
     "map_tokens",

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwright.config import tune_session
 from tagwright.functions.text import WordLists
 from tagwright.operators import responses as R
 from tagwright.sources import workbooks as wb
@@ -25,7 +26,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, pattern: str = "Final"):
-        self.spark = spark
+        self.spark = tune_session(spark)
         self.dir = tables_dir
         self.pattern = pattern
 

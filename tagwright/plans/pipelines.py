@@ -41,7 +41,7 @@ def volume_split(inputs: Inputs, output_dir: str, model: str = "naive_bayes", se
     out = output_dir.rstrip("/")
     split = S.split_by_source(inputs.prepared, seed).checkpoint()
     _write(
-        split.select("file_id", "row_no", "response", "split", F.explode("marks").alias("m")).select(
+        split.select("file_id", "row_no", "response", "split", F.explode_outer("marks").alias("m")).select(
             "row_no", "response", F.col("m.label").alias("label"), F.col("m.value").alias("value"),
             "split", "file_id",
         ),

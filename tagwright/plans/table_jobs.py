@@ -10,7 +10,6 @@ from tagwright.functions.text import clean_text, split_on_spaces
 from tagwright.operators import responses as R
 from tagwright.operators import splits as S
 from tagwright.plans.common import Inputs
-from tagwright.sources import workbook_writer as W
 
 LONG = ["file_id", "row_no", "response", "label", "value"]
 
@@ -80,7 +79,7 @@ def seeded_shuffle(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
 def _split_by_source(inputs: Inputs, seed: int = 42) -> DataFrame:
     split = S.split_by_source(inputs.prepared, seed)
     return split.select(
-        "file_id", "row_no", "response", "split", F.explode("marks").alias("m")
+        "file_id", "row_no", "response", "split", F.explode_outer("marks").alias("m")
     ).select(
         "file_id",
         "row_no",
@@ -156,14 +155,3 @@ def write_splits_by_source(
         "row_no bigint, response string, label string, value bigint, split string, file_id bigint"
     ).parquet(target)
     return back.select("file_id", "row_no", "response", "label", "value", "split")
-
-
-def write_workbooks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the consolidated table (response first, labels by name) as
-    one-sheet workbook cells and return the cells written."""
-    inputs = Inputs(spark, tables_dir)
-    wide = _consolidated(inputs)
-    table = wide.select("response", *[F.col("values")[i].alias(name) for i, name in enumerate(inputs.labels)])
-    target = output_dir or scratch_folder(spark, "workbooks")
-    W.write_workbooks(W.workbook_cells(table, ["response"]), target)
-    return W.read_workbooks(spark, target)

@@ -16,6 +16,9 @@ SCHEMAS = {
     "sheet_cells": (
         "file_id bigint, sheet_no int, row_no int, col_no int, cell_type string, value string"
     ),
+    "workbook_files": (
+        "workbook_id bigint, folder string, file_name string, uploaded_at timestamp_ntz, content binary"
+    ),
     "submissions": (
         "submission_id bigint, survey_code string, question_no int, respondent string, "
         "answer string, channel string, submitted_at timestamp_ntz, received_at timestamp_ntz"

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tagwright.operators.responses import number_in_order
 from tagwright.sources import xlsx
+from tagwright.sources.versioned_store import file_system
 from tagwright.sources.workbooks import LOCK_FILE_PREFIX
 
 CELLS = "sheet_no int, sheet_name string, row_no int, col_no int, cell_type string, value string"
@@ -30,29 +31,30 @@ ROWS_PER_BATCH = 50_000
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, sheet_no, content, reason) for every sheet of each (id, content) row, or one row
-    with the reason why there is none."""
+    """(id, sheet_no, sheet_name, content, reason) for every sheet of each (id, content) row,
+    or one row with the reason why there is none."""
     for batch in batches:
         for key, content in zip(batch.column(0), batch.column(1)):
             data = content.as_py() or b""
             try:
-                rows = [(n, data, None) for n in range(1, len(xlsx.sheet_names(data)) + 1)]
+                rows = [(n, name, data, None) for n, name in enumerate(xlsx.sheet_names(data), 1)]
             except xlsx.UnreadableWorkbook as error:
-                rows = [(None, None, str(error))]
-            numbers, contents, reasons = zip(*rows) if rows else ((), (), ())
+                rows = [(None, None, None, str(error))]
+            numbers, names, contents, reasons = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.repeat(key, len(rows)),
                     pa.array(numbers, pa.int32()),
+                    pa.array(names, pa.string()),
                     pa.array(contents, pa.binary()),
                     pa.array(reasons, pa.string()),
                 ],
-                names=["id", "sheet_no", "content", "reason"],
+                names=["id", "sheet_no", "sheet_name", "content", "reason"],
             )
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells of each (id, sheet_no, content, reason) row. A reason, found before or now,
+    """The cells of each (id, sheet_no, sheet_name, content, reason) row. A reason, found before or now,
     is passed on in a row of its own."""
     names = ["id", "reason", *(part.split()[0] for part in CELLS.split(", "))]
     types = [None, pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string()]
@@ -63,12 +65,11 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.repeat(key, len(rows)), *arrays], names=names)
 
     for batch in batches:
-        for key, number, content, reason in zip(*batch.columns):
+        for key, number, title, content, reason in zip(*batch.columns):
             if reason.is_valid:
                 yield pack(key, [(reason.as_py(), *[None] * 6)])
                 continue
-            data, sheet_no, rows = content.as_py(), number.as_py(), []
-            name = xlsx.sheet_names(data)[sheet_no - 1]
+            data, sheet_no, name, rows = content.as_py(), number.as_py(), title.as_py(), []
             try:
                 for row_no, col_no, kind, value in xlsx.cells(data, sheet_no):
                     rows.append((None, sheet_no, name, row_no, col_no, kind, value))
@@ -93,7 +94,7 @@ def read_uploads(uploads: DataFrame, store: str, key: str = "workbook_id") -> tu
     files = uploads.where(~F.col("file_name").startswith(LOCK_FILE_PREFIX)).select(
         F.col(key).alias("id"), "content"
     )
-    listed = files.mapInArrow(_listed, f"id {kind}, sheet_no int, content binary, reason string")
+    listed = files.mapInArrow(_listed, f"id {kind}, sheet_no int, sheet_name string, content binary, reason string")
     found = listed.repartition("id", "sheet_no").mapInArrow(_cells, f"id {kind}, reason string, {CELLS}")
     found.write.mode("overwrite").parquet(f"{store}/read")
     found = spark.read.schema(found.schema).parquet(f"{store}/read")
@@ -106,17 +107,6 @@ def read_uploads(uploads: DataFrame, store: str, key: str = "workbook_id") -> tu
     return spark.read.schema(f"{key} {kind}, {CELLS}").parquet(f"{store}/cells"), unreadable
 
 
-def file_system(path: str):
-    """(file system, path in it) for a path as Spark takes it, usable in any task."""
-    from pyarrow.fs import FileSystem
-
-    scheme, colon, rest = path.partition(":")
-    if not colon or "/" in scheme:
-        return FileSystem.from_uri(f"file://{path}")
-    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
-    return FileSystem.from_uri(f"{scheme}://{rest.lstrip('/')}" if scheme != "file" else f"file:///{rest.lstrip('/')}")
-
-
 def _written(header: list[str], folder: str):
     """A function that writes the (part, position, text, values) rows of each part, in
     order, as one workbook and gives (part, file, n_rows)."""

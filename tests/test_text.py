@@ -1,10 +1,6 @@
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
 from tagwright.functions import text as T
-from tests.conftest import data_dir
 
 CLEANING = [
     ("The salaries are LOW!", "salary low"),
@@ -66,19 +62,27 @@ def test_synonyms_apply_once(spark):
     assert df.select(T.map_tokens("t", mapping).alias("m")).first().m == ["drinks", "beverages", "tea"]
 
 
-@pytest.mark.parametrize("sf", ["sf0.001"])
-def test_join_path_equals_inline_path(spark, sf):
-    d = data_dir(sf)
-
-    def read(name):
-        return spark.read.parquet(os.path.join(d, f"{name}.parquet"))
-
-    lists = T.WordLists.from_tables(read("stop_words"), read("synonyms"), read("noun_lemmas"), read("lemma_exceptions"))
-    subs = read("submissions").where(F.col("answer").isNotNull()).select("submission_id", "answer").dropDuplicates(["submission_id"])
-    inline = subs.select("submission_id", T.clean_tokens("answer", lists).alias("tokens"))
-    joined = T.clean_tokens_by_join(
-        subs, "submission_id", "answer", read("stop_words"), read("synonyms"), read("noun_lemmas"), read("lemma_exceptions")
-    )
-    a = {r.submission_id: r.tokens for r in inline.collect()}
-    b = {r.submission_id: r.tokens for r in joined.collect()}
-    assert a == b and len(a) > 0
+def test_word_lists_of_any_size(spark, shipped_stop_words):
+    """150,000 nouns, each with a plural, and as many stop words."""
+    nouns = spark.range(150_000).select(F.concat(F.lit("thing"), F.col("id").cast("string"), F.lit("x")).alias("lemma"))
+    stops = spark.range(150_000).select(F.concat(F.lit("stop"), F.col("id").cast("string")).alias("word"))
+    none = spark.createDataFrame([], "word string, replacement string")
+    lists = T.WordLists.from_tables(stops, none, nouns, none.toDF("form", "lemma"))
+    assert len(lists.lemmas) == 300_000 and len(lists.stop_words) == 150_000
+    df = spark.range(0, 300_000, 7).select(F.expr("concat('Stop', id, ' thing', id, 'xes Stop149999 thing', id, 'xs')").alias("t"), "id")
+    for row in df.select("id", T.clean_text("t", lists).alias("c")).collect():
+        k = row.id
+        expected = f"thing{k}x thing{k}x" if k < 150_000 else f"stop{k} thing{k}xes thing{k}xs"
+        assert row.c == expected
+
+
+def test_lowercase_in_any_locale(spark):
+    text = "INFO İstanbul IŞIK ΣΑΣ É"
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    try:
+        locale.setDefault(locale.forLanguageTag("tr"))
+        df = spark.createDataFrame([(text,)], "t string")
+        assert df.select(T.lowercase("t").alias("l")).first().l == text.lower()
+    finally:
+        locale.setDefault(before)

@@ -183,13 +183,13 @@ def marked_answers(answers: DataFrame, labeller: SubmissionLabeller, *keys: str)
     """(keys, label, n_answers, n_marked): answers in each group, and those predicted to
     carry the label.
 
-    Equal texts of a group are counted before the predictions are joined, so a text that
-    many people gave is one row.
+    Equal texts of a group are counted before they are labelled, so a text that many
+    people gave is one row.
     """
-    counted = answers.groupBy(*keys, "text").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    counted = answers.groupBy(*keys, "text").agg(F.count(F.lit(1)).alias("n"))
     marked = F.when(F.col("predicted") >= 1, F.col("n")).otherwise(0)
     return (
-        counted.join(labeller.score(counted), "text")
+        labeller.label(counted, *keys, "n")
         .groupBy(*keys, "label")
         .agg(F.sum("n").alias("n_answers"), F.sum(marked).cast("bigint").alias("n_marked"))
     )

@@ -88,6 +88,11 @@ def report_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.report_averages(classification_report(spark, tables_dir))
 
 
+def accuracy_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far can each label's accuracy and macro F1 be trusted, given the test responses?"""
+    return metrics.accuracy_intervals(_pairs(spark, tables_dir))
+
+
 def random_forest_multilabel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HeldOut(spark, tables_dir).experiment().random_forest()
 

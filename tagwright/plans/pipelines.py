@@ -100,10 +100,15 @@ def sort_responses_by_volume_split_forest(spark: SparkSession, tables_dir: str,
 def label_split(inputs: Inputs, output_dir: str, seed: int = 42) -> DataFrame:
     """Consolidate on raw text (no row skipped), drop the first response in
     code-point order, clean, split through label positives, train naive Bayes
-    on one side and report on the other. Rows stay keyed by their raw text."""
+    on one side and report on the other.
+
+    Rows stay keyed by their raw text. On each side, rows that are equal in cleaned text
+    and all label values are one document. Rows with unreadable label cells are set aside."""
     spark = inputs.spark
     out = output_dir.rstrip("/")
-    coded = R.coded_rows(inputs.checked_rows(skip_rows=0))
+    rows = inputs.checked_rows(skip_rows=0).checkpoint()
+    _write(R.quarantined_cells(rows), f"{out}/quarantine")
+    coded = R.coded_rows(rows)
     labels = R.label_set(coded)
     raw = _consolidate_raw(coded, labels)
     _write(R.explode_values(raw, labels, ["response"]), f"{out}/consolidated_raw")
@@ -116,7 +121,8 @@ def label_split(inputs: Inputs, output_dir: str, seed: int = 42) -> DataFrame:
     cleaned = kept.withColumn("text", clean_text("response", inputs.word_lists))
     long = R.explode_values(cleaned, labels, ["response"])
     sides = S.split_label_positives(long, seed).select("split", "response").distinct()
-    with_sides = cleaned.join(sides, "response")
+    documents = cleaned.join(sides, "response").groupBy("split", "text", "values")
+    with_sides = documents.agg(F.min("response").alias("response")).checkpoint()
     train = with_sides.where(F.col("split") == S.TRAIN).drop("split")
     test = with_sides.where(F.col("split") == S.TEST).drop("split")
     test_long = R.explode_values(test, labels, ["response"])

@@ -125,6 +125,15 @@ def split_stratified(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     ).select("response", "label", "value", "split")
 
 
+def split_balanced(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Consolidated responses split 80/20 with every label near 80/20 and none on both sides."""
+    inputs = Inputs(spark, tables_dir)
+    split = S.split_balanced(_consolidated(inputs).checkpoint(), seed)
+    return R.explode_values(split, inputs.labels, ["response", "split"]).select(
+        "response", "label", "value", "split"
+    )
+
+
 def _label_test_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_label_datasets(spark, tables_dir).where(F.col("split") == S.TEST)
 

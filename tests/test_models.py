@@ -109,3 +109,24 @@ def test_report(spark):
     avg = {r.average: (round(r.precision, 6), round(r.recall, 6), round(r.f1, 6), r.support)
            for r in metrics.report_averages(metrics.classification_report(pairs)).collect()}
     assert avg == {"macro": (0.333333, 0.388889, 0.355556, 6), "weighted": (0.444444, 0.5, 0.466667, 6)}
+
+
+def test_intervals_cover_the_binomial_range(spark):
+    """Accuracy over resamples is binomial, so its 1% to 5% and 95% to 99% points are known."""
+    counts = {("Pay", 0, 0): 150, ("Pay", 1, 1): 20, ("Pay", 1, 0): 20, ("Pay", 2, 0): 10, ("Food", 0, 0): 9}
+    pairs = spark.createDataFrame([k for k, n in counts.items() for _ in range(n)], "label string, truth long, pred long")
+    found = {(r.label, r.metric): r for r in metrics.accuracy_intervals(pairs).collect()}
+    assert found == {(r.label, r.metric): r for r in metrics.accuracy_intervals(pairs.repartition(5)).collect()}
+    below, points = 0.0, {}
+    for k in range(201):
+        below += math.comb(200, k) * 0.85**k * 0.15 ** (200 - k)
+        for p in (0.01, 0.05, 0.95, 0.99):
+            if below >= p:
+                points.setdefault(p, k / 200)
+    pay = found["Pay", "accuracy"]
+    assert (pay.n_test, pay.value) == (200, 0.85)
+    assert points[0.01] <= pay.lower <= points[0.05] and points[0.95] <= pay.upper <= points[0.99]
+    macro = metrics.report_averages(metrics.classification_report(pairs)).where("label = 'Pay' and average = 'macro'").first()
+    f1 = found["Pay", "macro_f1"]
+    assert f1.value == pytest.approx(macro.f1) and 0 <= f1.lower < f1.value < f1.upper <= 1
+    assert found["Food", "accuracy"][3:] == found["Food", "macro_f1"][3:] == (1.0, 1.0, 1.0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwright.config import scratch_folder
-from tagwright.operators import features, metrics
+from tagwright.operators import bayes, features, metrics
 from tagwright.operators import responses as R
 from tagwright.plans.common import DEFAULT_CUTOFF, Inputs
 from tagwright.plans.experiment import Experiment, pairs
@@ -93,6 +93,45 @@ def accuracy_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.accuracy_intervals(_pairs(spark, tables_dir))
 
 
+def tune_label_thresholds(
+    spark: SparkSession, tables_dir: str,
+    tune_from: dt.datetime = dt.datetime(2025, 7, 1), test_from: dt.datetime = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """How sure must the model be before it marks an answer with each label?
+
+    Uploads before `tune_from` train it, those until `test_from` set each label's threshold,
+    and later ones show what it gains over marking whatever is more likely than not.
+    Returns (label, threshold, tune_f1, test_f1, untuned_f1).
+    """
+    inputs = Inputs(spark, tables_dir)
+    at = F.col("uploaded_at")
+    spans = {"fit": at < F.lit(tune_from), "tune": (at >= F.lit(tune_from)) & (at < F.lit(test_from)), "test": at >= F.lit(test_from)}
+    sets = {}
+    for name, span in spans.items():
+        rows = inputs.reused.where(span)
+        labels = R.label_set(rows)
+        sets[name] = R.consolidate(rows, labels), labels
+    model = Experiment(*sets["fit"]).naive_bayes_model
+    kinds = model.classes.groupBy("label").agg(
+        F.bool_or(F.col("class") >= 1).alias("some"), F.bool_or(F.col("class") < 1).alias("other")
+    ).where("some and other").select("label")
+
+    def scored(name: str) -> DataFrame:
+        wide, labels = sets[name]
+        names = F.array(*map(F.lit, bayes.label_names(model))).cast("array<string>")
+        margins = bayes.mark_margins(model, wide).select(
+            "response", F.explode(F.arrays_zip(names.alias("label"), "margin")).alias("m")
+        ).select("response", "m.*")
+        truth = R.explode_values(wide, labels, ["response"]).join(kinds, "label", "left_semi")
+        return truth.join(margins, ["response", "label"]).select("label", "margin", (F.col("value") >= 1).alias("marked"))
+
+    best = metrics.best_thresholds(scored("tune")).checkpoint()
+    test = scored("test").join(best, "label").checkpoint()
+    tuned = metrics.f1_from(test, F.col("margin") >= F.col("threshold")).withColumnRenamed("f1", "test_f1")
+    untuned = metrics.f1_from(test, F.col("margin") > 0).withColumnRenamed("f1", "untuned_f1")
+    return best.withColumnRenamed("f1", "tune_f1").join(tuned, "label").join(untuned, "label")
+
+
 def random_forest_multilabel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HeldOut(spark, tables_dir).experiment().random_forest()
 

@@ -53,6 +53,25 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, sheet_names) of each (id, content) row; no names if it can't be read."""
+    for batch in batches:
+        names = []
+        for content in batch.column(1):
+            try:
+                names.append(xlsx.sheet_names(content.as_py() or b""))
+            except xlsx.UnreadableWorkbook:
+                names.append([])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.list_(pa.string()))], names=["id", "sheet_names"])
+
+
+def list_sheets(uploads: DataFrame, key: str = "workbook_id") -> DataFrame:
+    """(key, sheet_names) of uploads, in workbook order; empty for those that can't be read."""
+    kind = uploads.schema[key].dataType.simpleString()
+    files = uploads.select(F.col(key).alias("id"), "content")
+    return files.mapInArrow(_names, f"id {kind}, sheet_names array<string>").withColumnRenamed("id", key)
+
+
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The cells of each (id, sheet_no, sheet_name, content, reason) row. A reason, found before or now,
     is passed on in a row of its own."""
@@ -107,7 +126,7 @@ def read_uploads(uploads: DataFrame, store: str, key: str = "workbook_id") -> tu
     return spark.read.schema(f"{key} {kind}, {CELLS}").parquet(f"{store}/cells"), unreadable
 
 
-def _written(header: list[str], folder: str):
+def _written(header: list[str], folder: str, prefix: str):
     """A function that writes the (part, position, text, values) rows of each part, in
     order, as one workbook and gives (part, file, n_rows)."""
 
@@ -117,17 +136,34 @@ def _written(header: list[str], folder: str):
         for part, members in groupby(rows, itemgetter(0)):
             # The header's row comes first and has no position.
             lines = (header if at is None else [text, *values] for _, at, text, values in members)
-            name = f"{base}/part-{part:05d}.xlsx"
+            name = f"{base}/{prefix}{part:05d}.xlsx"
             # Another attempt at this part may be writing too: the name is given when all is there.
             attempt = f"{base}/.{uuid.uuid4().hex}"
             with files.open_output_stream(attempt) as file:
                 count = xlsx.write_workbook(file, lines)
             files.move(attempt, name)
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "file": [name], "n_rows": [count - 1]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "file": [name], "n_rows": [count - 1]})
 
     return write
 
 
+def write_parts(rows: DataFrame, parts: DataFrame, header: list[str], folder: str, prefix: str = "part-") -> DataFrame:
+    """Write (part, position, text, values) rows as one workbook for each of `parts`, a table
+    of part numbers, in order of position. A part without rows is a header. Returns (part,
+    file, n_rows). `folder` is a new folder on storage that all executors share."""
+    spark = rows.sparkSession
+    rows = rows.select(F.col("part").cast("long").alias("part"), "position", "text", "values")
+    heads = parts.select(F.col("part").cast("long").alias("part")).select(
+        "part", *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("position", "text", "values"))
+    )
+    files, base = file_system(folder)
+    files.create_dir(base)
+    ordered = rows.union(heads).repartition("part").sortWithinPartitions("part", "position")
+    written = ordered.mapInArrow(_written(header, folder, prefix), "part long, file string, n_rows long")
+    written.write.parquet(f"{folder}/.files")
+    return spark.read.schema(written.schema).parquet(f"{folder}/.files")
+
+
 def write_table(
     table: DataFrame, header: list[str], folder: str, rows_per_sheet: int = MAX_SHEET_ROWS - 1
 ) -> DataFrame:
@@ -144,20 +180,8 @@ def write_table(
     numbered = number_in_order(table.select(F.col(text).alias("text"), F.col(values).alias("values")), ["text"])
     position = F.col("position") - 1
     parts = max(-(-numbered.count() // rows_per_sheet), 1)
-    rows = numbered.select(
-        (F.floor(position / rows_per_sheet) + 1).cast("int").alias("part"), "position", "text", "values"
-    )
-    heads = spark.range(1, parts + 1).select(
-        F.col("id").cast("int").alias("part"),
-        F.lit(None).cast("long").alias("position"),
-        F.lit(None).cast("string").alias("text"),
-        F.lit(None).cast(rows.schema["values"].dataType).alias("values"),
-    )
-    files, base = file_system(folder)
-    files.create_dir(base)
-    ordered = rows.union(heads).repartition(min(parts, 10_000), "part").sortWithinPartitions("part", "position")
-    written = ordered.mapInArrow(_written(header, folder), "part int, file string, n_rows long")
-    return spark.createDataFrame(written.toPandas(), written.schema)
+    rows = numbered.select((F.floor(position / rows_per_sheet) + 1).alias("part"), "position", "text", "values")
+    return write_parts(rows, spark.range(1, parts + 1).toDF("part"), header, folder)
 
 
 def read_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagwright.operators import bayes, features, metrics
 
@@ -130,3 +131,22 @@ def test_intervals_cover_the_binomial_range(spark):
     f1 = found["Pay", "macro_f1"]
     assert f1.value == pytest.approx(macro.f1) and 0 <= f1.lower < f1.value < f1.upper <= 1
     assert found["Food", "accuracy"][3:] == found["Food", "macro_f1"][3:] == (1.0, 1.0, 1.0)
+
+
+def test_thresholds_give_the_highest_f1(spark):
+    rng = random.Random(4)
+    rows = [(label, round(rng.gauss(m, 1), 1), m == 1) for label in "AB" for m in (0, 0, 0, 1) for _ in range(40)]
+    rows += [("C", 0.5, True), ("C", 0.2, False), ("D", 0.1, False)]
+    scored = spark.createDataFrame(rows, "label string, margin double, marked boolean")
+
+    def f1(label, at):
+        own = [(m >= at, t) for k, m, t in rows if k == label]
+        return 2 * sum(a and b for a, b in own) / (sum(a for a, _ in own) + sum(b for _, b in own))
+
+    expected = {}
+    for label in "ABC":
+        score, at = max((round(f1(label, m), 9), m) for k, m, _ in rows if k == label)
+        expected[label] = (at, pytest.approx(score))
+    assert {r.label: (r.threshold, r.f1) for r in metrics.best_thresholds(scored).collect()} == expected
+    found = {r.label: r.f1 for r in metrics.f1_from(scored, F.col("margin") >= 0.5).collect()}
+    assert found == {"A": pytest.approx(f1("A", 0.5)), "B": pytest.approx(f1("B", 0.5)), "C": 1.0, "D": 0.0}

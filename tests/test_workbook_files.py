@@ -1,13 +1,18 @@
 """Raw .xlsx uploads read as cells, and tables written as .xlsx files. Workbooks are made
 up for the tests, damaged ones included."""
 
+import datetime as dt
 import io
 import zipfile
 
 import pytest
 
+from tagwright.functions.text import WordLists
+from tagwright.operators import bayes
+from tagwright.plans import export_jobs
 from tagwright.sources import workbook_files as W
 from tagwright.sources import xlsx
+from tagwright.sources.tables import SCHEMAS
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -93,3 +98,42 @@ def test_table_without_rows_is_a_header(spark, scratch):
 @pytest.mark.parametrize("number", [1, 26, 27, 702, 703, 16384])
 def test_column_letters(number):
     assert xlsx.column_number(xlsx.column_letters(number) + "12") == number
+
+
+def test_uploads_come_back_labelled(spark, scratch):
+    """Coders' marks beside predictions, for current versions only, and one filled workbook
+    per upload."""
+    schema = bayes.NaiveBayesModel.TABLES
+    tables = {
+        "classes": [("Food", 0, -1.0, 0.0), ("Food", 1, -1.5, 0.0), ("Pay", 0, -1.0, 0.0), ("Pay", 2, -1.5, 0.0)],
+        "terms": [("Pay", 2, "salary", 3.0)], "idf": [("salary", 1.0)],
+    }
+    model = bayes.NaiveBayesModel(**{k: spark.createDataFrame(v, schema[k]) for k, v in tables.items()})
+    cell = lambda at, text: f'<c r="{at}" t="inlineStr"><is><t>{text}</t></is></c>'
+    rows = [
+        cell("A1", "Why?") + cell("B1", "Pay") + cell("C1", "Own"), cell("A2", "Open-ended response"),
+        cell("A3", "Low SALARY!") + '<c r="B3"><v>1.0</v></c>', cell("A4", "the soup") + cell("B4", "x"), cell("B5", "1"),
+    ]
+    answers = workbook({"Notes": "", "Answers": "".join(f'<row r="{n}">{r}</row>' for n, r in enumerate(rows, 1))})
+    plain = workbook({"Answers": f'<row r="1">{cell("A1", "Why?")}</row><row r="3">{cell("A3", "salary")}</row>'})
+    day = dt.datetime(2026, 1, 1)
+    uploads = [
+        (1, "s", "a_Final.xlsx", day, answers), (2, "s", "b_Final.xlsx", day, answers), (3, "s", "b_Final.xlsx", day.replace(day=2), answers[:-30]),
+        (4, "s", "c_Final.xlsx", day, plain), (5, "s", "d_draft.xlsx", day, plain), (6, "s", "~$a_Final.xlsx", day, b"x"),
+    ]
+    files = spark.createDataFrame(uploads, SCHEMAS["workbook_files"])
+    found = export_jobs.label_uploads(files, model, WordLists(stop_words=("the",)), scratch)
+    assert found.columns == ["workbook_id", "row_no", "label", "response", "coded", "predicted"]
+    assert sorted(map(tuple, found.collect()), key=repr) == [
+        (1, 2, "Food", "Low SALARY!", None, 0), (1, 2, "Pay", "Low SALARY!", 1, 2),
+        (1, 3, "Food", "the soup", None, 0), (1, 3, "Pay", "the soup", None, 0),
+        (4, 2, "Food", "salary", None, 0), (4, 2, "Pay", "salary", None, 2),
+    ]
+    with open(f"{scratch}/filled/upload-00001.xlsx", "rb") as file:
+        filled = [(r, c, v) for r, c, _, v in xlsx.cells(file.read(), 1)]
+    assert filled == [
+        (1, 1, "response"), (1, 2, "Food"), (1, 3, "Pay"), (2, 1, "Low SALARY!"), (2, 2, "0"), (2, 3, "2"),
+        (3, 1, "the soup"), (3, 2, "0"), (3, 3, "0"),
+    ]
+    reasons = spark.read.parquet(f"{scratch}/read/unreadable").collect()
+    assert [r.file_id for r in reasons] == [3]

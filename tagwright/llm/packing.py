@@ -17,7 +17,7 @@ from tagwright.llm import tokens
 
 SCHEMA = (
     "id {key}, start long, length long, ids_crc32 long, doc_tokens long, "
-    "sequence_id long, offset long, ids array<int>"
+    "sequence_id long, offset long"
 )
 
 
@@ -95,7 +95,7 @@ def assign_windows(length: np.ndarray, capacity: int) -> np.ndarray:
     return window
 
 
-def _pack(ids: np.ndarray, lengths: np.ndarray, keys: pa.Array, capacity: int, first: int):
+def _pack(ids: np.ndarray, lengths: np.ndarray, keys: pa.Array, capacity: int, first: int, with_ids: bool):
     """One Arrow batch of pieces for a group of documents, and its number of sequences."""
     doc, start, length = cut_pieces(lengths, capacity)
     window = assign_windows(length, capacity)
@@ -107,22 +107,21 @@ def _pack(ids: np.ndarray, lengths: np.ndarray, keys: pa.Array, capacity: int, f
         (ends - length)[opening], np.diff([*opening, len(window)])
     )
     at = (np.cumsum(lengths) - lengths)[doc] + start
-    pieces = [ids[a : a + n] for a, n in zip(at, length)]
-    crc = [zlib.crc32(piece.astype("<u4").tobytes()) for piece in pieces]
-    flat = np.concatenate(pieces).astype(np.int32)
-    batch = pa.RecordBatch.from_arrays(
-        [
-            keys.take(pa.array(doc)),
-            pa.array(start, pa.int64()),
-            pa.array(length, pa.int64()),
-            pa.array(crc, pa.int64()),
-            pa.array(lengths[doc], pa.int64()),
-            pa.array(first + window, pa.int64()),
-            pa.array(offset, pa.int64()),
-            pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(flat)),
-        ],
-        names=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"],
-    )
+    raw = memoryview(np.ascontiguousarray(ids, "<u4").view(np.uint8))
+    crc = [zlib.crc32(raw[a:b]) for a, b in zip((4 * at).tolist(), (4 * (at + length)).tolist())]
+    columns = {
+        "id": keys.take(pa.array(doc)),
+        "start": pa.array(start, pa.int64()),
+        "length": pa.array(length, pa.int64()),
+        "ids_crc32": pa.array(crc, pa.int64()),
+        "doc_tokens": pa.array(lengths[doc], pa.int64()),
+        "sequence_id": pa.array(first + window, pa.int64()),
+        "offset": pa.array(offset, pa.int64()),
+    }
+    if with_ids:
+        flat = ids[np.repeat(at - ends + length, length) + np.arange(ends[-1])].astype(np.int32)
+        columns["ids"] = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(flat))
+    batch = pa.RecordBatch.from_pydict(columns)
     return batch, int(window.max()) + 1
 
 
@@ -134,12 +133,13 @@ def pack_documents(
     group_tokens: int = 131_072,
     id_col: str = "doc_id",
     text_col: str = "text",
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pieces of all documents, dealt to sequences of at most `capacity` tokens.
 
     Each document is encoded and closed with `end_id`; a null or empty text is that
-    one token. A row is one piece: where it starts in its document, its ids, the
-    sequence it belongs to and its offset there. Offsets of a sequence run from 0
+    one token. A row is one piece: where it starts in its document, its ids (unless left
+    out), the sequence it belongs to and its offset there. Offsets of a sequence run from 0
     without gaps. Documents are packed in the partitions they are read in, in groups
     of about `group_tokens`, so nothing is shuffled and memory stays bounded; only
     `id_col` and `text_col` are read. Repeated rows and null ids are packed like any
@@ -155,7 +155,7 @@ def pack_documents(
             ids, lengths, keys = zip(*held)
             held.clear()
             return _pack(
-                np.concatenate(ids), np.concatenate(lengths), pa.concat_arrays(keys), capacity, sequence
+                np.concatenate(ids), np.concatenate(lengths), pa.concat_arrays(keys), capacity, sequence, with_ids
             )
 
         for batch in batches:
@@ -171,7 +171,8 @@ def pack_documents(
 
     key = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(pack, SCHEMA.format(key=key)).withColumnRenamed("id", id_col)
+    schema = SCHEMA.format(key=key) + (", ids array<int>" if with_ids else "")
+    return rows.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 
 
 def packed_documents(
@@ -180,4 +181,4 @@ def packed_documents(
     """Which part of which document goes where in the packed training sequences?"""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack_documents(docs, tokenizer).drop("ids")
+    return pack_documents(docs, tokenizer, with_ids=False)

@@ -33,7 +33,7 @@ from tagwright.llm.storage import shared_folder
 
 MAGIC = b"TOKBITS1"
 BLOCK = 65_536  # a multiple of 8, so that full blocks fill whole bytes at any width
-FILE_TOKENS = 4_000_000
+FILE_TOKENS = 1_000_000
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
@@ -166,8 +166,9 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32, ids) of every document in the files of `path`.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32, ids) of every document in the files of `path`,
+    or all but the ids.
 
     `start` counts the ids of all documents before it. It needs the totals of the
     files alone: one small row for each file, summed up in id order.
@@ -193,20 +194,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 raw = memoryview(ids.astype("<u4").tobytes())
                 ends = (file.starts * 4).tolist()
                 crc = [zlib.crc32(raw[a:b]) for a, b in zip(ends, ends[1:])]
-                lists = pa.ListArray.from_arrays(
-                    pa.array(file.starts, pa.int32()), pa.array(ids.view(np.int32))
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([name] * file.documents),
-                        pa.array(file.keys, mask=file.null),
-                        pa.array(file.starts[:-1]),
-                        pa.array(np.diff(file.starts)),
-                        pa.array(crc, pa.int64()),
-                        lists,
-                    ],
-                    names=["path", "doc_id", "within", "n_tokens", "ids_crc32", "ids"],
-                )
+                columns = {
+                    "path": pa.array([name] * file.documents),
+                    "doc_id": pa.array(file.keys, mask=file.null),
+                    "within": pa.array(file.starts[:-1]),
+                    "n_tokens": pa.array(np.diff(file.starts)),
+                    "ids_crc32": pa.array(crc, pa.int64()),
+                }
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(
+                        pa.array(file.starts, pa.int32()), pa.array(ids.view(np.int32))
+                    )
+                yield pa.RecordBatch.from_pydict(columns)
 
     sizes = files.mapInArrow(totals, "path string, first_id long, tokens long")
     # Files of equal first id hold one repeated id; their names keep the written order.
@@ -216,10 +215,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
     docs = files.mapInArrow(
         decode,
-        "path string, doc_id long, within long, n_tokens long, ids_crc32 long, ids array<int>",
+        "path string, doc_id long, within long, n_tokens long, ids_crc32 long"
+        + (", ids array<int>" if with_ids else ""),
     )
+    start = (F.col("file_start") + F.col("within")).alias("start")
     return docs.join(starts, "path").select(
-        "doc_id", (F.col("file_start") + F.col("within")).alias("start"), "n_tokens", "ids_crc32", "ids"
+        "doc_id", start, "n_tokens", "ids_crc32", *(["ids"] if with_ids else [])
     )
 
 
@@ -230,4 +231,4 @@ def stored_document_tokens(
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = path or shared_folder(spark, "token-files")
     write_token_files(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, tokenizer)
-    return read_token_files(spark, path).drop("ids")
+    return read_token_files(spark, path, with_ids=False)

@@ -77,11 +77,11 @@ def bucket_components(
     whose prints are not near each other are left out.
     """
     carried = ["print"] if near else []
-    shared = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    buckets = stored(
-        members.join(shared.where("leader < last"), "band").select("band", "id", "leader", *carried), "buckets"
-    )
-    pairs = buckets.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    # Most buckets hold one item. They are found by counts, which are small to shuffle.
+    shared = members.groupBy("band").agg(F.count("*").alias("items")).where("items > 1")
+    buckets = stored(members.join(shared, "band").select("band", "id", *carried), "buckets")
+    leaders = buckets.groupBy("band").agg(F.min("id").alias("leader"))
+    pairs = buckets.join(leaders, "band").where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     first = links(pairs.distinct())
     groups = stored(connected_components(first), "groups")
 

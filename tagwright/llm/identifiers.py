@@ -1,7 +1,7 @@
 r"""Personal identifiers: fixed forms first, then contexts learnt from them.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
-form. These seeds show which words tend to stand around an identifier: the word before
+form, and secrets such as access tokens by form and entropy. These seeds show which words tend to stand around an identifier: the word before
 it, the two words before it, the word after it. A graph of such patterns and the
 instances that stand in them is scored in turns: patterns by the
 share of their instances that are trusted, instances by the patterns that lead to
@@ -20,6 +20,8 @@ from tagwright.llm.quality import SPACE, let
 from tagwright.llm.storage import stored
 
 KINDS = ["email", "ip", "card", "phone"]
+SECRET = len(KINDS)
+LABELS = [*KINDS, "secret"]
 # Possessive quantifiers and a start at the beginning of a run (or where the last match
 # ended) find the same matches as the plain forms, in time linear in the text.
 NAME = "A-Za-z0-9._%+-"
@@ -29,6 +31,10 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Runs of 20 or more letters and digits, both present. Ordinary names that look like this
+# repeat few characters in a pattern; keys drawn at random have more bits a character.
+SECRET_FORM = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{20,}+"
+MIN_ENTROPY = 3.0
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Runs of tokens with a digit or an @, without the marks around them.
 TOKEN = rf"[^{SPACE}0-9@]*+[0-9@][^{SPACE}]*+"
@@ -61,6 +67,24 @@ def valid(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
+def entropy(text: Column) -> Column:
+    """Shannon entropy of the characters of a text, in bits a character."""
+
+    def bits(c: Column) -> Column:
+        share = 1 - F.length(F.replace(text, c, F.lit(""))) / F.length(text)
+        return -share * F.log2(share)
+
+    characters = F.array_distinct(F.split(text, ""))
+    return F.aggregate(F.transform(characters, bits), F.lit(0.0), lambda total, b: total + b)
+
+
+def failed_form(text: Column) -> Column:
+    """Numbers in the form of a card, an IP address or a phone that are none. No context
+    makes them one."""
+    card = text.rlike(r"^[^\p{L}0-9+]*[0-9](?:[\x20-]?[0-9]){12,18}[^\p{L}0-9]*$")
+    return card | text.rlike(r"^[^\p{L}0-9+]*[0-9]+(?:\.[0-9]+){3}[^\p{L}0-9]*$")
+
+
 def spans(text: Column, pattern: str, kind: int | None) -> Column:
     """All matches with their positions in characters and the text around them.
 
@@ -120,7 +144,7 @@ def row_key(id_col: str, text_col: str) -> list[Column]:
 
 
 def _located(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_hash, base, other): spans by form, and other runs that may be identifiers."""
+    """(id, text_hash, base, other): spans by form; secrets and other runs that may be identifiers."""
     text = F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit(MARK), F.lit(OTHER))
     rows = docs.select(*row_key(id_col, text_col), text.alias("text"))
 
@@ -128,17 +152,19 @@ def _located(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         found = spans(F.col("text"), FORMS[kind], KINDS.index(kind))
         return F.filter(found, lambda s: valid(kind, s["text"]))
 
-    return rows.select(
-        "id", "text_hash", F.concat(*map(by_form, KINDS)).alias("base"), spans(F.col("text"), CANDIDATE, None).alias("runs")
-    ).select(
+    apart = lambda s, others: ~F.exists(others, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+    random = lambda s: entropy(s["text"]) >= MIN_ENTROPY
+    keys = spans(F.col("text"), SECRET_FORM, SECRET)
+    found = rows.select(
         "id",
         "text_hash",
-        "base",
-        F.filter(
-            "runs",
-            lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (b["end"] > r["start"])),
-        ).alias("other"),
-    )
+        F.concat(*map(by_form, KINDS)).alias("base"),
+        spans(F.col("text"), CANDIDATE, None).alias("runs"),
+        keys.alias("keys"),
+    ).withColumn("keys", F.filter("keys", lambda s: apart(s, "base") & random(s)))
+    known = F.concat("base", "keys")
+    other = F.filter("runs", lambda r: apart(r, known) & ~failed_form(r["text"]))
+    return found.select("id", "text_hash", "base", F.concat("keys", other).alias("other"))
 
 
 def _trusted(located: DataFrame) -> DataFrame:
@@ -192,20 +218,22 @@ def find_identifiers(
 ) -> DataFrame:
     """(id, text_hash, base, found) for every row of `docs`.
 
-    `base` holds the spans found by form and `found` those that contexts led to, each
-    with kind (an index into KINDS), start, end and text; positions count characters
-    and the end is exclusive. Spans found by context never overlap those found by form.
+    `base` holds the spans found by form and `found` secrets and those that contexts led
+    to, each with kind (an index into LABELS), start, end and text; positions count characters
+    and the end is exclusive. Spans in `found` never overlap those in `base`.
     A null or empty text has no spans. Repeated rows come back repeated; other columns
     are not read; an empty table gives an empty result.
     """
     located = stored(_located(docs, id_col, text_col), "located")
     possible = located.select("id", "text_hash", F.explode("other").alias("s")).where(
-        F.col("s.text").contains("@") | (F.length(digits(F.col("s.text"))) >= MIN_DIGITS)
+        F.col("s.kind").isNotNull() | F.col("s.text").contains("@") | (F.length(digits(F.col("s.text"))) >= MIN_DIGITS)
     )
     trusted = _trusted(located)
     found = (
         possible.select("id", "text_hash", F.col("s.text").alias("instance"), "s")
-        .join(trusted, "instance")
+        .join(trusted, "instance", "left")
+        .withColumn("kind", F.coalesce("s.kind", "kind"))
+        .where("kind is not null")
         .groupBy("id", "text_hash")
         .agg(
             F.sort_array(
@@ -237,7 +265,7 @@ def mask_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.transform(F.concat("base", "found"), lambda s: F.struct(s["start"], s["end"], s["kind"]))
         ).alias("_spans"),
     ).distinct()
-    labels = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
+    labels = F.array(*(F.lit(f"[{k.upper()}]") for k in LABELS))
     text = F.col("_text")
 
     def step(seen: Column, s: Column) -> Column:
@@ -261,7 +289,7 @@ def mask_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def spans_as_text(found: Column) -> Column:
     """`kind:start:end` of each span by kind, then start, joined by commas."""
-    names = F.array(*map(F.lit, KINDS))
+    names = F.array(*map(F.lit, LABELS))
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["kind"], s["start"], s["end"])))
     return F.array_join(
         F.transform(ordered, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
@@ -269,7 +297,7 @@ def spans_as_text(found: Column) -> Column:
 
 
 def document_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where do documents name e-mail and IP addresses, cards and phones?"""
+    """Where do documents name e-mail and IP addresses, cards, phones and secrets?"""
     found = find_identifiers(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
     return found.select(
@@ -277,4 +305,5 @@ def document_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)),
         F.sha2(spans_as_text(F.col("base")), 256).alias("base_sha256"),
         spans_as_text(F.concat("base", "found")).alias("spans"),
+        F.size(F.filter("found", lambda s: s["kind"] == SECRET)).cast("long").alias("n_secret"),
     )

@@ -223,6 +223,20 @@ def test_identifiers_behind_one_word_or_another_number(spark):
     assert masked[40] == "[PHONE] weekday" and masked[41] == rows[-1][1]
 
 
+def test_secrets_by_form_and_by_context(spark):
+    # Secrets and card numbers drawn at random for this test.
+    rng = random.Random(3)
+    key = lambda n: "7" + "".join(rng.choices("0123456789abcdef", k=n - 2)) + "e"
+    rows = [(i, f"set token = {key(40)}. Then go on") for i in range(9)]
+    rows += [(20, "set token = 83-11-40-9x then"), (21, "token = 4111 1111 1111 1112"), (22, "token = 10.0.0.256 x")]
+    rows += [(30, "version_1_1_1_1_1_1_1_1_1_1_1_1_1_1_1_1_1_1_1_1 " + "a1" * 20_000), (31, "plain" * 20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in identifiers.mask_identifiers(frame).collect()}
+    assert all(masked[i] == "set token = [SECRET]. Then go on" for i in range(9))
+    assert masked[20] == "set token = [SECRET] then"
+    assert all(masked[i] == text for i, text in rows if i > 20)
+
+
 def test_short_lines_in_many_places_leave_one(spark):
     texts = ["All rights reserved.\nyes it is", "one\nall  rights reserved.", "All rights reserved.\n\n", "yes it is\n\n"]
     frame = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")

@@ -1,6 +1,8 @@
 import math
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,23 @@ def test_naive_bayes_scores(spark, tiny):
     assert got == {"salary": ("L", 0, -1.883642), "unseen": ("L", 0, -0.405465)}
 
 
+@pytest.mark.parametrize("slice_scores, slices", [(1, 50), (10_000, 1)])
+def test_fitting_adds_weights_up_within_batches(monkeypatch, slice_scores, slices):
+    """One row for each class and term of a slice, however many responses share them."""
+    monkeypatch.setattr(bayes, "SLICE_SCORES", slice_scores)
+    rows = [(["low", "pay"], [0.6, 0.8], ["Hours", "Staff"], [k % 2, 3]) for k in range(50)]
+    columns = [pa.array(column) for column in zip(*rows)]
+    batch = pa.RecordBatch.from_arrays(columns, names=["term", "weight", "label", "value"])
+    found = [row for part in bayes._class_sums(iter([batch])) for row in part.to_pylist()]
+    assert len(found) == (slices * 4 if slices > 1 else 6)
+    sums = Counter()
+    for row in found:
+        sums[row["label"], row["class"], row["term"]] += row["n_ct"]
+    low = {("Hours", 0, "low"): 15, ("Hours", 1, "low"): 15, ("Staff", 3, "low"): 30}
+    pay = {("Hours", 0, "pay"): 20, ("Hours", 1, "pay"): 20, ("Staff", 3, "pay"): 40}
+    assert sums == pytest.approx(low | pay)
+
+
 @pytest.mark.parametrize("slice_scores", [1, 10_000])
 def test_scores_match_the_formula(spark, monkeypatch, slice_scores):
     """Many labels and classes, in slices of any size, against one sum per class."""

@@ -158,8 +158,7 @@ def write_splits_by_source(
     """Write split_by_source partitioned by split and upload, replacing any
     earlier output, and return the rows read back."""
     target = output_dir or scratch_folder(spark, "splits_by_source")
-    rows = _split_by_source(Inputs(spark, tables_dir))
-    rows.write.mode("overwrite").partitionBy("split", "file_id").parquet(target)
+    S.write_by_source(S.split_by_source(Inputs(spark, tables_dir).prepared), target)
     back = spark.read.schema(
         "row_no bigint, response string, label string, value bigint, split string, file_id bigint"
     ).parquet(target)

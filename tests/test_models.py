@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwright.operators import bayes, features, metrics
+from tagwright.plans.experiment import Experiment
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +109,25 @@ def test_scores_match_the_formula(spark, monkeypatch, slice_scores):
         assert row.margin == pytest.approx([gaps[row.response, n] for n in names], abs=2e-6)
 
 
+def test_long_texts_are_not_repeated_beside_their_terms(spark, monkeypatch):
+    """Weights and marks reach the fit under short keys; results name the texts again."""
+    text = " ".join(f"word{k}" for k in range(500))
+    train = spark.createDataFrame([(text, [1]), ("pay", [0])], "response string, values array<bigint>")
+    keys, fit = [], bayes.fit
+
+    def watched(weights, truth, *rest):
+        for table in (weights, truth):
+            keys.extend(str(r.response) for r in table.select("response").collect())
+        return fit(weights, truth, *rest)
+
+    monkeypatch.setattr(bayes, "fit", watched)
+    experiment = Experiment(train, ["Pay"], train.select("response"))
+    assert {r.response: r.predicted for r in experiment.naive_bayes().collect()} == {text: 1, "pay": 0}
+    assert len(keys) == 503 and max(map(len, keys)) < 30
+    found = experiment.train_weights.collect()
+    assert len(found) == 501 and {r.response for r in found} == {text, "pay"}
+
+
 def test_vector_form_agrees(spark, tiny):
     _, vocab, idf, weights, _ = tiny
     vec = features.Vectorizer(vocab, idf)

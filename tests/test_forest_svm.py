@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tagwright.operators import svm
 from tagwright.plans.experiment import Experiment
 
 KEYWORDS = ["pay", "staff", "hours"]
@@ -87,3 +88,21 @@ def test_svm_keeps_a_two_example_class_in_its_place(spark):
     found = exp.svm().join(train, "response").select("predicted", F.col("values")[0].alias("value"))
     right = found.where("predicted = value").count()
     assert right >= 0.95 * 400 and found.where("predicted = 4").count() <= 2
+
+
+def test_svm_fits_read_rows_where_they_lie(spark, monkeypatch):
+    """The rows are dealt over the tasks once, not again for each label and class."""
+    plans, fit = [], svm.fit_binary
+
+    def watched(rows, *rest):
+        plans.append(rows._jdf.queryExecution().toString())
+        return fit(rows, *rest)
+
+    monkeypatch.setattr(svm, "fit_binary", watched)
+    rows = [(f"{word} {k}x", [v, v % 2]) for k in range(8) for v, word in enumerate(["pay", "staff", "hours"])]
+    train = spark.createDataFrame(rows, "response string, values array<bigint>")
+    found = Experiment(train, ["A", "B"], train.select("response")).svm().collect()
+    assert {(r.response, r.label): r.predicted for r in found} == {
+        (text, label): v for text, values in rows for label, v in zip("AB", values)
+    }
+    assert len(plans) == 4 and not any("Exchange" in plan for plan in plans)

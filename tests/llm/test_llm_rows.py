@@ -1,8 +1,10 @@
 """Operators on small tables built here, odd rows included. All texts are made up."""
 
+import glob
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -11,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwright.llm import identifiers, inner_products, language_model, lines, near_duplicates
-from tagwright.llm import packing, quality, segmentations, token_counts, token_files
+from tagwright.llm import packing, quality, segmentations, storage, token_counts, token_files
 from tagwright.llm.shingles import words
 from tagwright.llm.tokens import PieceEncoder
 
@@ -345,3 +347,21 @@ def test_segmentations_are_distinct_draws_without_replacement(docs, empty):
     rows = segmentations.sample_segmentations(docs, tokenizer("piece_bpe_32k.model")).collect()
     assert all(r.round_trip for r in rows) and {r.doc_id for r in rows} == {r.doc_id for r in docs.collect()}
     assert segmentations.sample_segmentations(empty, tokenizer("piece_bpe_32k.model")).count() == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, scratch):
+    def shuffled():
+        root = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+        return {f for part in root.split(",") for f in glob.glob(f"{part}/blockmgr-*/*/shuffle_*.data")}
+
+    frame = spark.range(1000).repartition(3, "id")
+    before = shuffled()
+    frame.write.parquet(f"{scratch}/plain")
+    plain = shuffled()
+    assert plain - before
+    table = storage.written(frame, f"{scratch}/written")
+    deadline = time.time() + 20
+    while shuffled() - plain and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - plain
+    assert table.count() == 1000

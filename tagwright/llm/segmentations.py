@@ -11,10 +11,9 @@ at every step of that draw, into sets with a perturbed maximum of their own.
 from __future__ import annotations
 
 import heapq
-import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,11 +25,14 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # A word with the space marks before it; no piece reaches across its start.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED_STATES = 3_000_000
+# Texts whose words are built into lattices at once. Few enough to stay in the processor's cache.
+BATCH_TEXTS = 200
+# Bits of a character's code.
+CHARACTER_BITS = 21
 
 
 class Lattices:
-    """Piece lattices of words, kept as arrays over the states of all words seen.
+    """Piece lattices of words, kept as arrays over the states of all words learnt.
 
     A state is a position in a word. Its outgoing edges, one for each piece that starts
     there, lie side by side from `low[state]` on, with cumulative probabilities in `total`.
@@ -41,68 +43,105 @@ class Lattices:
 
         self.model = SentencePieceProcessor(model_file=path)
         n = self.model.vocab_size()
-        normal = [
-            i for i in range(n)
-            if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))
-        ]
         score = np.array([self.model.get_score(i) for i in range(n)])
         # BPE models store merge ranks instead of log-probabilities; by Zipf's law the
         # weight of a piece falls with its rank.
         ranks = np.array_equal(score, np.round(score))
         self.weight = -np.log1p(np.maximum(-score, 0)) if ranks else score
-        self.ids = {self.model.id_to_piece(i): (i, float(self.weight[i])) for i in normal}
-        self.byte = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.ids))
-        self.forget()
-
-    def forget(self) -> None:
-        self.first: dict[str, int] = {}
-        self.low = np.zeros(1, np.int64)
-        self.total = np.zeros(0)
-        self.log_p = np.zeros(0)
-        self.next = np.zeros(0, np.int64)
-        self.token = np.zeros(0, np.int32)
+        self.byte = np.array([self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        self._plant(
+            (self.model.id_to_piece(i), i)
+            for i in range(n)
+            if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))
+        )
+        self.learn(set())
+
+    def _plant(self, pieces: Iterable[tuple[str, int]]) -> None:
+        """Keep the pieces as a tree of characters: `step_to` has the node that a node and a
+        character lead to, in the order of `step`; `piece` has the piece that ends in a node."""
+        steps: dict[int, int] = {}
+        ends = {}
+        for piece, i in pieces:
+            node = 0
+            for character in piece:
+                node = steps.setdefault(node << CHARACTER_BITS | ord(character), len(steps) + 1)
+            ends[node] = i
+        self.step, self.step_to = np.array(sorted(steps.items()), np.int64).T.copy()
+        self.piece = np.full(len(steps) + 1, -1, np.int32)
+        self.piece[list(ends)] = list(ends.values())
+
+    def _edges(self, code: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(positions, tokens, weights) of the edges over one character, two and so on.
+        `left` is the number of characters from each position to the end of its word."""
+        at, node, found = np.arange(len(code)), np.zeros(len(code), np.int64), []
+        while len(at):
+            key = node << CHARACTER_BITS | code[at + len(found)]
+            step = np.minimum(np.searchsorted(self.step, key), len(self.step) - 1)
+            on = self.step[step] == key
+            at, node = at[on], self.step_to[step[on]]
+            token = self.piece[node]
+            ends = token >= 0
+            found.append((at[ends], token[ends], self.weight[token[ends]]))
+            on = left[at] > len(found)
+            at, node = at[on], node[on]
+        if found:  # a character without a piece becomes bytes
+            bare = np.ones(len(code), bool)
+            bare[found[0][0]] = False
+            kinds, kind = np.unique(code[bare], return_inverse=True)
+            weight = np.array([self.weight[self.byte[list(chr(c).encode())]].sum() for c in kinds])
+            extra = (np.flatnonzero(bare), (-kinds - 1)[kind], weight[kind] if len(kinds) else weight)
+            found[0] = tuple(np.concatenate(both) for both in zip(found[0], extra))
+        return found
 
     def learn(self, words: set[str]) -> None:
-        """Build the lattices of new words, from the last character to the first."""
-        low, total, log_p, following, token = [], [], [], [], []
-        state, edge = len(self.low) - 1, len(self.total)
-        pieces, longest, exp = self.ids, self.longest, math.exp
-        for word in sorted(words):
-            n = len(word)
-            ahead = [0.0] * (n + 1)
-            edges: list[list] = [[]] * n
-            for i in range(n - 1, -1, -1):
-                out = []
-                for j in range(i + 1, min(n, i + longest) + 1):
-                    found = pieces.get(word[i:j])
-                    if found:
-                        out.append((found[0], found[1] + ahead[j], j))
-                if not out or out[0][2] > i + 1:  # a character without a piece becomes bytes
-                    weight = sum(float(self.weight[self.byte[b]]) for b in word[i].encode())
-                    out.insert(0, (-ord(word[i]) - 1, weight + ahead[i + 1], i + 1))
-                edges[i] = out
-                most = max(e[1] for e in out)
-                ahead[i] = most + math.log(sum(exp(e[1] - most) for e in out))
-            self.first[word] = state
-            for i, out in enumerate(edges):
-                so_far = 0.0
-                for piece, value, j in out:
-                    p = min(value - ahead[i], 0.0)
-                    so_far += exp(p)
-                    total.append(so_far)
-                    log_p.append(p)
-                    following.append(state + j if j < n else -1)
-                    token.append(piece)
-                total[-1] = 2.0  # rounding never leads past the last edge
-                edge += len(out)
-                low.append(edge)
-            state += n
-        self.low = np.concatenate([self.low, np.array(low, np.int64)])
-        self.total = np.concatenate([self.total, total])
-        self.log_p = np.concatenate([self.log_p, log_p])
-        self.next = np.concatenate([self.next, np.array(following, np.int64)])
-        self.token = np.concatenate([self.token, np.array(token, np.int32)])
+        """Build the lattices of `words` in place of earlier ones, for all words at once and
+        from the last character to the first."""
+        ordered = sorted(words)
+        length = np.fromiter(map(len, ordered), np.int64, len(ordered))
+        code = np.frombuffer("".join(ordered).encode("utf-32-le"), "<u4").astype(np.int64)
+        end = np.cumsum(length)
+        left = np.repeat(end, length) - np.arange(len(code))
+        # States are numbered by their distance from the end of the word.
+        order = np.argsort(left, kind="stable")
+        state = np.empty(len(code), np.int64)
+        state[order] = np.arange(len(code))
+        self.first = dict(zip(ordered, state[end - length].tolist()))
+
+        found = self._edges(code, left)
+        count = np.zeros(len(code), np.int64)
+        for at, _, _ in found:
+            count[at] += 1
+        self.low = np.concatenate([[0], np.cumsum(count[order])])
+        edges = int(self.low[-1])
+        self.total, self.log_p = np.empty(edges), np.empty(edges)
+        self.next, self.token = np.empty(edges, np.int64), np.empty(edges, np.int32)
+        free = self.low[state]
+        for size, (at, token, weight) in enumerate(found, 1):
+            edge = free[at]
+            free[at] += 1
+            self.token[edge], self.log_p[edge] = token, weight
+            inside = left[at] > size
+            self.next[edge] = -1
+            self.next[edge[inside]] = state[at[inside] + size]
+
+        ahead = np.zeros(len(code) + 1)  # the last one stands for the end of a word
+        bounds = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
+        for here, there in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            low, high = self.low[here], self.low[there]
+            starts, each = self.low[here:there] - low, np.diff(self.low[here : there + 1])
+            value = self.log_p[low:high] + ahead[self.next[low:high]]
+            most = np.maximum.reduceat(value, starts)
+            ahead[here:there] = most + np.log(np.add.reduceat(np.exp(value - np.repeat(most, each)), starts))
+            self.log_p[low:high] = np.minimum(value - np.repeat(ahead[here:there], each), 0.0)
+
+        self.total[:] = np.exp(self.log_p)
+        edge, last = self.low[:-1] + 1, self.low[1:]
+        while len(edge):
+            on = edge < last
+            edge, last = edge[on], last[on]
+            self.total[edge] += self.total[edge - 1]
+            edge = edge + 1
+        self.total[self.low[1:] - 1] = 2.0  # rounding never leads past the last edge
 
     def draw(self, state: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Edges of one path from each state to the end of its word, in order."""
@@ -126,15 +165,26 @@ class Lattices:
     def ids_of(self, path: np.ndarray) -> np.ndarray:
         """Token ids along a path; a character without a piece gives its bytes."""
         ids = self.token[path]
-        if len(path) and ids.min() < 0:
-            parts = [[t] if t >= 0 else [self.byte[b] for b in chr(-t - 1).encode()] for t in ids.tolist()]
-            ids = np.array([t for part in parts for t in part], np.int32)
+        bare = ids < 0
+        if bare.any():
+            code = -ids[bare] - 1
+            size = np.ones(len(ids), np.int64)
+            size[bare] += (code >= 0x80).astype(int) + (code >= 0x800) + (code >= 0x10000)
+            spelled = code.astype("<u4").tobytes().decode("utf-32-le").encode()
+            ids, bare = np.repeat(ids, size), np.repeat(bare, size)
+            ids[bare] = self.byte[np.frombuffer(spelled, np.uint8)]
         return ids
 
     def sample(self, text: str, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
+        """`sample_words` of a text."""
+        return self.sample_words(WORD.findall(text), k, rng)
+
+    def sample_words(
+        self, words: list[str], k: int, rng: np.random.Generator
+    ) -> list[tuple[np.ndarray, float, float]]:
         """Up to k distinct segmentations as (ids, log-probability, log inclusion
         probability given the k+1st), best perturbed value first."""
-        starts = np.array([self.first[w] for w in WORD.findall(text)], np.int64)
+        starts = np.fromiter(map(self.first.__getitem__, words), np.int64, len(words))
         found: list[tuple[np.ndarray, float, float]] = []
         # (-perturbed maximum, tie-break, known path, its length, edges ruled out next)
         open_sets = [(-rng.gumbel(), 0, np.zeros(0, np.int64), 0, ())]
@@ -162,7 +212,8 @@ class Lattices:
             value = -np.logaddexp(top, -(mass + rng.gumbel(size=len(mass))))
             value[np.isneginf(mass)] = -np.inf
             need = k + 1 - len(found)
-            best = np.argsort(-value)[:need]
+            best = np.argpartition(-value, need)[:need] if need < len(value) else np.arange(len(value))
+            best = best[np.argsort(-value[best])]
             for i in best[np.isfinite(value[best])]:
                 ruled = (*(out if i == 0 else ()), int(path[fixed + i]))
                 open_sets.append((-value[i], made, path, fixed + int(i), ruled))
@@ -212,16 +263,15 @@ def sample_segmentations(
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattices(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
                 texts = lattice.model.normalize([t or "" for t in part.column(1).to_pylist()])
-                if len(lattice.low) > REMEMBERED_STATES:
-                    lattice.forget()
-                lattice.learn({w for t in texts for w in WORD.findall(t)}.difference(lattice.first))
+                split = [WORD.findall(t) for t in texts]
+                lattice.learn(set().union(*split))
                 rows = []
-                for n, (key, text) in enumerate(zip(part.column(0).to_pylist(), texts)):
+                for n, (key, words) in enumerate(zip(part.column(0).to_pylist(), split)):
                     rng = np.random.default_rng([seed, xxhash.xxh64_intdigest(str(key))])
-                    rows += [(n, i, *s) for i, s in enumerate(lattice.sample(text, k, rng))]
+                    rows += [(n, i, *s) for i, s in enumerate(lattice.sample_words(words, k, rng))]
                 nth, number, ids, log_p, inclusion = zip(*rows)
                 decoded = lattice.model.decode([one.tolist() for one in ids])
                 same = [

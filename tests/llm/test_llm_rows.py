@@ -349,6 +349,34 @@ def test_segmentations_are_distinct_draws_without_replacement(docs, empty):
     assert segmentations.sample_segmentations(empty, tokenizer("piece_bpe_32k.model")).count() == 0
 
 
+def test_lattices_of_many_words_give_each_path_its_share():
+    """Against a plain sum over all ways to cut a word, in words with and without own pieces."""
+    lattice = segmentations.Lattices(tokenizer("piece_bpe_32k.model"))
+    model = lattice.model
+    pieces = {model.id_to_piece(i): i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+
+    def paths(word):
+        if not word:
+            return [((), 0.0)]
+        found = []
+        for n in range(1, len(word) + 1):
+            ids = [pieces[word[:n]]] if word[:n] in pieces else []
+            if n == 1 and not ids:
+                ids = [int(lattice.byte[b]) for b in word[0].encode()]
+            if ids:
+                found += [((*ids, *rest), sum(lattice.weight[ids]) + p) for rest, p in paths(word[n:])]
+        return found
+
+    chosen = ["▁table", "▁x😀y", "▁", "▁界é", "\x00"]
+    lattice.learn(set(chosen) | {f"▁other{n}" for n in range(50)})
+    for word in chosen:
+        all_paths = dict(paths(word))
+        whole = np.logaddexp.reduce(list(all_paths.values()))
+        drawn = lattice.sample_words([word], 1000, np.random.default_rng(1))
+        assert {tuple(ids.tolist()) for ids, _, _ in drawn} == set(all_paths)
+        assert all(p == pytest.approx(all_paths[tuple(ids.tolist())] - whole) for ids, p, _ in drawn)
+
+
 def test_stored_tables_leave_no_shuffle_files(spark, scratch):
     def shuffled():
         root = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")

@@ -290,6 +290,28 @@ def test_inner_products_match_brute_force(spark):
     assert inner_products.top_inner_products(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_inner_products_broadcast_one_block_at_most(spark, monkeypatch):
+    """All vectors together are above the limit, one block is far below it."""
+    monkeypatch.setattr(inner_products, "BLOCK_CELLS", 64 * 1024)
+    monkeypatch.setattr(inner_products, "STEP", 100)
+    v = np.random.default_rng(8).integers(-9, 10, (10_000, 64))
+    v[1000:1020] = v[5]
+    frame = spark.createDataFrame(list(enumerate((v / 256).tolist())), "vec_id long, embedding array<double>")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4m")
+    try:
+        found = inner_products.top_inner_products(frame, F.col("vec_id") % 50 == 0).collect()
+    finally:
+        spark.conf.set(limit, before)
+    queries = np.arange(0, 10_000, 50)
+    scores = v[queries] @ v.T
+    scores[np.arange(200), queries] = -(10**9)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    expected = {(50 * q, n + 1, int(i), int(scores[q, i])) for q in range(200) for n, i in enumerate(best[q])}
+    assert {tuple(r) for r in found} == expected
+
+
 def test_katz_probabilities_add_up_to_one(spark, docs, empty):
     frame = spark.createDataFrame([(1, "a b a b a c a d"), (2, "b A b a c"), (3, None)], "doc_id long, text string")
     model = language_model.train(frame)

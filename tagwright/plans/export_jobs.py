@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +31,19 @@ def export_workbooks(
 
     The files of one run lie in a folder of their own below `output_dir`, one sub-folder per
     table. The table `files` there lists the current ones and is swapped when all are
-    written, so a rerun replaces earlier files at once. Returns that table.
+    written, so a rerun replaces earlier files at once. Returns that table. The tables are
+    written at the same time, as a sheet of a million rows keeps one task busy for long.
     """
-    run, listed = uuid.uuid4().hex, None
-    for name, (table, labels) in tables.items():
+    run = uuid.uuid4().hex
+
+    def one(name: str) -> DataFrame:
+        table, labels = tables[name]
         folder = f"{output_dir.rstrip('/')}/{run}/{name}"
         files = write_table(table.select("response", "values"), ["response", *labels], folder, rows_per_sheet)
-        files = files.select(F.lit(name).alias("workbook"), F.lit(folder).alias("folder"), "part", "file", "n_rows")
-        listed = files if listed is None else listed.union(files)
+        return files.select(F.lit(name).alias("workbook"), F.lit(folder).alias("folder"), "part", "file", "n_rows")
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        listed = reduce(DataFrame.union, pool.map(one, tables))
     store = VersionedStore(listed.sparkSession, f"{output_dir.rstrip('/')}/files", FILES, buckets=1)
     store.replace({"files": (listed, listed.union(store.read("files")))})
     return store.read("files")
@@ -56,13 +63,14 @@ def write_workbooks(spark: SparkSession, tables_dir: str, output_dir: str | None
         "predictions": (predictions.withColumnRenamed("predicted", "values"), held.train_labels),
     }
     files = export_workbooks(tables, output_dir or scratch_folder(spark, "workbooks"))
-    found = None
-    for row in files.select("workbook", "folder").distinct().collect():
-        cells = read_folder(spark, row.folder, scratch_folder(spark, "workbooks_read")).select(
-            F.lit(row.workbook).alias("workbook"), "*"
-        )
-        found = cells if found is None else found.union(cells)
-    return found
+
+    def cells(row) -> DataFrame:
+        found = read_folder(spark, row.folder, scratch_folder(spark, "workbooks_read"))
+        return found.select(F.lit(row.workbook).alias("workbook"), "*")
+
+    folders = files.select("workbook", "folder").distinct().collect()
+    with ThreadPoolExecutor(max_workers=len(folders)) as pool:
+        return reduce(DataFrame.union, pool.map(cells, folders))
 
 
 def label_uploads(

@@ -3,6 +3,7 @@ up for the tests, damaged ones included."""
 
 import datetime as dt
 import io
+import threading
 import zipfile
 
 import pytest
@@ -88,6 +89,28 @@ def test_written_tables_come_back(spark, scratch):
     assert cells == expected
 
 
+def test_tables_are_written_at_the_same_time(spark, scratch, monkeypatch):
+    """Each table waits for the others to begin; one after the other they would never end."""
+    begun, write = threading.Barrier(2, timeout=60), export_jobs.write_table
+
+    def waiting(*arguments):
+        begun.wait()
+        return write(*arguments)
+
+    monkeypatch.setattr(export_jobs, "write_table", waiting)
+    table = spark.createDataFrame([("a", [1])], "response string, values array<long>")
+    files = export_jobs.export_workbooks({"one": (table, ["Pay"]), "two": (table, ["Food"])}, scratch)
+    assert sorted((f.workbook, f.part, f.n_rows) for f in files.collect()) == [("one", 1, 1), ("two", 1, 1)]
+
+
+def test_cells_with_prefixed_names_and_hints():
+    rows = (
+        f'<x:row xmlns:x="{MAIN[7:-1]}" r="4"><x:c r="B4" t="inlineStr"><x:is> <x:r><x:t>a</x:t></x:r> <x:rPh><x:t>hint</x:t></x:rPh>'
+        '<x:t>b</x:t></x:is></x:c><x:c t="n"><x:v>1<!-- -->2</x:v></x:c><x:c/></x:row>'
+    )
+    assert list(xlsx.cells(workbook({"One": rows}), 1)) == [(4, 2, "inlineStr", "ab"), (4, 3, "n", "12")]
+
+
 def test_table_without_rows_is_a_header(spark, scratch):
     table = spark.createDataFrame([], "response string, values array<long>")
     W.write_table(table, ["response", "Pay"], f"{scratch}/out")
